@@ -124,16 +124,24 @@ def clean_titles(movies: DataFrame, stop: StopWords) -> DataFrame:
     return rejoined.select("movie_id", text.strip_punctuation(F.col("text")).alias("clean_title"))
 
 
-def _word_occurrences(movies: DataFrame, stop: StopWords, keep: Sequence[str]) -> DataFrame:
-    """One row per counted word occurrence: ``keep`` columns, pos, word."""
+def _word_occurrences(movies: DataFrame, stop: StopWords, keep: Sequence[str],
+                      with_pos: bool = True) -> DataFrame:
+    """One row per counted word occurrence: ``keep`` columns, (pos,) word."""
     if stop.is_literal:
         words = text.clean_words(F.col("title"), stop.words)
-        return movies.select(*keep, F.posexplode(words).alias("pos", "word"))
+        if with_pos:
+            return movies.select(*keep, F.posexplode(words).alias("pos", "word"))
+        return movies.select(*keep, F.explode(words).alias("word"))
     exploded = movies.select(*keep, F.posexplode(text.tokens(text.pre_stop_words(F.col("title"))))
                              .alias("_pos", "_tok"))
-    kept = exploded.join(stop.table.select(F.col("word").alias("_tok")), "_tok", "left_anti")
+    # A left join and a null test rather than an anti join: it also runs
+    # between a stream and the static lexicon table.
+    lexicon = stop.table.select(F.col("word").alias("_tok"), F.lit(True).alias("_stop"))
+    kept = exploded.join(lexicon, "_tok", "left").where(F.col("_stop").isNull())
     words = kept.select(*keep, "_pos", text.strip_punctuation(F.col("_tok")).alias("word"))
     words = words.where(F.col("word") != "")
+    if not with_pos:
+        return words.drop("_pos")
     order = Window.partitionBy(*keep).orderBy("_pos")
     return words.select(*keep, (F.row_number().over(order) - 1).alias("pos"), "word")
 
@@ -150,7 +158,7 @@ def genre_word_pairs(movies: DataFrame, stop: StopWords) -> DataFrame:
     Titles are cleaned once per row, before the genre pieces are exploded.
     """
     rows = drop_uncategorised(movies).where(F.col("title").isNotNull())
-    occurrences = _word_occurrences(rows, stop, ["movie_id", "genres"])
+    occurrences = _word_occurrences(rows, stop, ["movie_id", "genres"], with_pos=False)
     return occurrences.select("movie_id", F.explode(genre_pieces(F.col("genres"))).alias("genre"),
                               "word")
 

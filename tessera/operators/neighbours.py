@@ -178,77 +178,98 @@ def _distance(q: Sequence[Column], t: Sequence[Column]) -> Column:
     return F.sqrt(reduce(lambda a, b: a + b, [(a - b) * (a - b) for a, b in zip(q, t)]))
 
 
-def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int,
-                       scope_cols: Sequence[str] = (), features: Sequence[str] = FEATURES,
-                       points_per_cell: float | None = None) -> DataFrame:
-    """The k nearest training rows of every query within its scope.
+class NeighbourIndex:
+    """Scaled training rows laid out on per-scope grids, searchable for exact k-NN.
 
     ``train``: scope..., train_id, train_species, features (scaled), _n_train.
-    ``queries``: scope..., query_id, features (scaled), _n_train; one row per
-    (scope, query_id). Returns scope..., query_id, train_id, train_species,
-    distance for ranks 1..min(k, training rows of the scope), unranked.
+    The gridded training table is checkpointed once, so repeated searches (one
+    per micro-batch of a stream, say) do not re-read or re-scale it.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
-    spark = train.sparkSession
-    checkpoint_root(spark)
-    per_cell = float(points_per_cell or 2 * k)
-    scope = list(scope_cols)
-    qkey = scope + ["query_id"]
-    nf = len(features)
-
-    train_g = train.select(*scope, "train_id", "train_species",
-                           *[F.col(c).alias(f"_t{i}") for i, c in enumerate(features)],
-                           _grid_exponent(F.col("_n_train"), per_cell).alias("_m"))
-    active = queries.select(*qkey, *[F.col(c).alias(f"_q{i}") for i, c in enumerate(features)],
-                            _grid_exponent(F.col("_n_train"), per_cell).alias("_m"))
-    train_g = train_g.checkpoint()
-    active = active.checkpoint()
-    max_m = train_g.agg(F.max("_m")).first()[0]
-    if max_m is None:
-        return spark.createDataFrame([], _neighbour_schema(train, scope))
-
-    results = []
-    for level in range(max_m + 1):
-        g = _level_cells(level)
+
+    def __init__(self, train: DataFrame, k: int, scope_cols: Sequence[str] = (),
+                 features: Sequence[str] = FEATURES, points_per_cell: float | None = None):
+        if k < 1:
+            raise ValueError(f"k must be at least 1, got {k}")
+        self.k = k
+        self.scope = list(scope_cols)
+        self.features = list(features)
+        self.per_cell = float(points_per_cell or 2 * k)
+        self.spark = train.sparkSession
+        checkpoint_root(self.spark)
+        gridded = train.select(*self.scope, "train_id", "train_species",
+                               *[F.col(c).alias(f"_t{i}") for i, c in enumerate(self.features)],
+                               _grid_exponent(F.col("_n_train"), self.per_cell).alias("_m"))
+        self.max_m = gridded.agg(F.max("_m")).first()[0]
+        # One level means every query is compared with its whole scope; only a
+        # multi-level search reuses the training table often enough to pin it.
+        self.train = gridded.checkpoint() if self.max_m else gridded
+        self._empty_schema = _neighbour_schema(train, self.scope)
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """The k nearest training rows of every query within its scope.
+
+        ``queries``: scope..., query_id, features (scaled), _n_train, one row per
+        (scope, query_id). Returns scope..., query_id, train_id, train_species,
+        distance for ranks 1..min(k, training rows of the scope), unranked.
+        """
+        if self.max_m is None:
+            return self.spark.createDataFrame([], self._empty_schema)
+        scope, nf, k = self.scope, len(self.features), self.k
+        qkey = scope + ["query_id"]
         q = [F.col(f"_q{i}") for i in range(nf)]
-        qcells = [_cell(q[i], g) for i in range(nf)]
-        located = active.select(*qkey, *q, "_m", g.alias("_g"),
-                                *[c.alias(f"_c{i}") for i, c in enumerate(qcells)])
-        cells = [F.col(f"_c{i}") for i in range(nf)]
-        bounded = located.withColumn("_lb", _lower_bound(q, cells, F.col("_g")))
-
-        spread = located.select(*qkey, *q, "_g", *cells, F.explode(_offsets(nf)).alias("_o"))
-        moved = [F.col(f"_c{i}") + F.col("_o")[i] for i in range(nf)]
-        inside = reduce(lambda a, b: a & b, [(m >= 0) & (m < F.col("_g")) for m in moved])
-        probes = spread.where(inside).select(*qkey, *q, _cell_key(moved, F.col("_g")).alias("_key"))
-
-        tg = _level_cells(level)
-        tcells = [_cell(F.col(f"_t{i}"), tg) for i in range(nf)]
-        keyed = train_g.select(*scope, "train_id", "train_species",
-                               *[F.col(f"_t{i}") for i in range(nf)],
-                               _cell_key(tcells, tg).alias("_key"))
-
-        pairs = probes.join(keyed, scope + ["_key"])
-        scored = pairs.select(*qkey, "train_id", "train_species",
-                              _distance(q, [F.col(f"_t{i}") for i in range(nf)]).alias("distance"))
-        best = top_n_per_group(scored, qkey, [F.col("distance").asc(), F.col("train_id").asc()], k)
-        best = best.drop("rank").checkpoint()
-
-        summary = best.groupBy(*qkey).agg(F.count(F.lit(1)).alias("_cnt"),
-                                          F.max("distance").alias("_dk"))
-        settled = (F.col("_lb").isNull()
-                   | ((F.col("_cnt") >= k) & (F.col("_dk") < F.col("_lb"))))
-        status = (bounded.join(summary, qkey, "left")
-                  .select(*qkey, *[F.col(f"_q{i}") for i in range(nf)], "_m",
-                          F.coalesce(settled, F.lit(False)).alias("_settled"))
-                  .checkpoint())
-        done = status.where("_settled").select(*qkey)
-        results.append(best.join(done, qkey, "left_semi"))
-        active = status.where(~F.col("_settled")).drop("_settled")
-        if active.isEmpty():
-            break
-    return reduce(lambda a, b: a.unionByName(b), results)
+        active = queries.select(*qkey, *[F.col(c).alias(f"_q{i}") for i, c in enumerate(self.features)],
+                                _grid_exponent(F.col("_n_train"), self.per_cell).alias("_m"))
+        if self.max_m:
+            active = active.checkpoint()
+        results = []
+        for level in range(self.max_m + 1):
+            last = level == self.max_m
+            g = _level_cells(level)
+            located = active.select(*qkey, *q, "_m", g.alias("_g"),
+                                    *[_cell(q[i], g).alias(f"_c{i}") for i in range(nf)])
+            cells = [F.col(f"_c{i}") for i in range(nf)]
+            spread = located.select(*qkey, *q, "_g", *cells, F.explode(_offsets(nf)).alias("_o"))
+            moved = [F.col(f"_c{i}") + F.col("_o")[i] for i in range(nf)]
+            inside = reduce(lambda a, b: a & b, [(m >= 0) & (m < F.col("_g")) for m in moved])
+            probes = spread.where(inside).select(*qkey, *q,
+                                                 _cell_key(moved, F.col("_g")).alias("_key"))
+
+            tg = _level_cells(level)
+            tcells = [_cell(F.col(f"_t{i}"), tg) for i in range(nf)]
+            keyed = self.train.select(*scope, "train_id", "train_species",
+                                      *[F.col(f"_t{i}") for i in range(nf)],
+                                      _cell_key(tcells, tg).alias("_key"))
+
+            pairs = probes.join(keyed, scope + ["_key"])
+            scored = pairs.select(*qkey, "train_id", "train_species",
+                                  _distance(q, [F.col(f"_t{i}") for i in range(nf)]).alias("distance"))
+            best = top_n_per_group(scored, qkey,
+                                   [F.col("distance").asc(), F.col("train_id").asc()], k).drop("rank")
+            if last:
+                # One cell per dimension: the block is the whole box and every
+                # remaining query is settled.
+                results.append(best)
+                break
+            best = best.checkpoint()
+            summary = best.groupBy(*qkey).agg(F.count(F.lit(1)).alias("_cnt"),
+                                              F.max("distance").alias("_dk"))
+            bound = _lower_bound(q, cells, F.col("_g"))
+            settled = bound.isNull() | ((F.col("_cnt") >= k) & (F.col("_dk") < bound))
+            status = (located.join(summary, qkey, "left")
+                      .select(*qkey, *q, "_m", F.coalesce(settled, F.lit(False)).alias("_settled"))
+                      .checkpoint())
+            results.append(best.join(status.where("_settled").select(*qkey), qkey, "left_semi"))
+            active = status.where(~F.col("_settled")).drop("_settled")
+            if active.isEmpty():
+                break
+        return reduce(lambda a, b: a.unionByName(b), results)
+
+
+def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int,
+                       scope_cols: Sequence[str] = (), features: Sequence[str] = FEATURES,
+                       points_per_cell: float | None = None) -> DataFrame:
+    """One-off search: build a ``NeighbourIndex`` over ``train`` and search ``queries``."""
+    return NeighbourIndex(train, k, scope_cols, features, points_per_cell).search(queries)
 
 
 def _neighbour_schema(train: DataFrame, scope: Sequence[str]) -> str:
@@ -281,6 +302,14 @@ def k_nearest(specimens: DataFrame, k: int = DEFAULT_K, scope_cols: Sequence[str
     """
     train_s, queries_s = _prepared(specimens, scope_cols)
     found = nearest_neighbours(train_s, queries_s, k, scope_cols, points_per_cell=points_per_cell)
+    return rank_found(found, k, scope_cols)
+
+
+def rank_found(found: DataFrame, k: int, scope_cols: Sequence[str] = ()) -> DataFrame:
+    """Pool per-scope search results by query id and number the first k.
+
+    Ties on distance go to the scope and then the training id.
+    """
     order = [F.col("distance").asc(), *[F.col(c).asc() for c in scope_cols], F.col("train_id").asc()]
     ranked = top_n_per_group(found, ["query_id"], order, k)
     return ranked.select("query_id", F.col("rank").cast("int"), "train_id", "train_species",
