@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text
 from tessera.operators.ranking import ranked_lists, top_n_per_group
+from tessera.sources import sinks
 
 NO_GENRES = "(no genres listed)"
 STOP_WORD_LANGUAGES = ("english", "italian", "french")
@@ -188,16 +189,11 @@ def top_keywords_lists(ranked: DataFrame) -> DataFrame:
     return ranked_lists(ranked, ["genre"], "rank", ["word", "n"], "words")
 
 
-def key_value_line(key: Column, value: Column) -> Column:
-    """``key`` as JSON, a tab, then ``value`` as JSON; both go through VARIANT."""
-    return F.concat(F.to_json(key.cast("variant")), F.lit("\t"), F.to_json(value))
-
-
 def keyword_result_lines(lists: DataFrame) -> DataFrame:
     """The job's text output: genre and its line ``"genre"\\t[["word", n], ...]``."""
     pairs = F.transform("words", lambda e: F.array(e["word"].cast("variant"),
                                                    e["n"].cast("variant")))
-    return lists.select("genre", key_value_line(F.col("genre"), pairs).alias("line"))
+    return lists.select("genre", sinks.key_value_line(F.col("genre"), pairs).alias("line"))
 
 
 def approx_top_keywords(pairs: DataFrame, n: int = TOP_WORDS,
