@@ -26,11 +26,24 @@ WHITESPACE_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_WS_CLASS = "".join(f"\\x{{{ord(c):04x}}}" for c in WHITESPACE_CHARS)
-
-# A run of characters that are not white space: one token. The same pattern is
-# valid in Java (Spark) and RE2 (DuckDB).
-TOKEN_PATTERN = f"[^{_WS_CLASS}]+"
+def _char_class(chars: str) -> str:
+    """The body of a regex character class matching ``chars``, as code-point ranges."""
+    points = sorted(ord(c) for c in chars)
+    parts, start = [], 0
+    for i in range(1, len(points) + 1):
+        if i == len(points) or points[i] != points[i - 1] + 1:
+            lo, hi = points[start], points[i - 1]
+            parts.append(f"\\x{{{lo:04x}}}" + (f"-\\x{{{hi:04x}}}" if hi > lo else ""))
+            start = i
+    return "".join(parts)
+
+
+# The white-space characters as a character-class body, valid in Java (Spark)
+# and RE2 (DuckDB).
+WHITESPACE_CLASS = _char_class(WHITESPACE_CHARS)
+
+# A run of characters that are not white space: one token.
+TOKEN_PATTERN = f"[^{WHITESPACE_CLASS}]+"
 
 # Well-formed Roman numerals from 1 to 4999.
 NUMERAL = "m{0,4}(?:cm|cd|d?c{0,3})(?:xc|xl|l?x{0,3})(?:ix|iv|v?i{0,3})"

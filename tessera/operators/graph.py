@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.numbers import is_integer_field
-from tessera.functions.text import tokens
+from tessera.functions.numbers import INTEGER_FIELD
+from tessera.functions.text import WHITESPACE_CLASS
 
 LINE_KEYS = ["crawl_file", "line_no"]
 
@@ -26,27 +26,43 @@ def skip_comment_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line").startswith("#"))
 
 
-def _well_formed(fields) -> F.Column:
-    return (F.size(fields) == 2) & F.forall(fields, is_integer_field)
+# A whole edge-list line: optional white space, an integer, white space, an
+# integer, optional white space. Matching it is the same as splitting on runs
+# of white space and finding exactly two integer fields, at a fraction of the
+# cost of tokenising.
+EDGE_LINE = (f"\\A[{WHITESPACE_CLASS}]*({INTEGER_FIELD})[{WHITESPACE_CLASS}]+"
+             f"({INTEGER_FIELD})[{WHITESPACE_CLASS}]*\\z")
+
+
+def _fields(lines: DataFrame) -> DataFrame:
+    """Non-comment lines with their two integer fields as text ('' when malformed)."""
+    return skip_comment_lines(lines).select(
+        *LINE_KEYS, "line",
+        F.regexp_extract("line", EDGE_LINE, 1).alias("_from"),
+        F.regexp_extract("line", EDGE_LINE, 2).alias("_to"))
+
+
+def _well_formed() -> F.Column:
+    """Both fields present and within the signed 64-bit range."""
+    return ((F.col("_from") != "") & F.col("_from").try_cast("bigint").isNotNull()
+            & F.col("_to").try_cast("bigint").isNotNull())
 
 
 def check_link_lines(lines: DataFrame) -> DataFrame:
     """Non-comment lines that are not two 64-bit integers: crawl_file, line_no, line."""
-    data = skip_comment_lines(lines)
-    return data.where(~_well_formed(tokens(F.col("line")))).select(*LINE_KEYS, "line")
+    return _fields(lines).where(~_well_formed()).select(*LINE_KEYS, "line")
 
 
 def parse_link_lines(lines: DataFrame) -> DataFrame:
     """Typed links with their origin: crawl_file, line_no, src, dst."""
-    fields = tokens(F.col("line"))
     error = F.raise_error(F.concat(F.lit("malformed edge-list line in "), F.col("crawl_file"),
                                    F.lit(" line "), F.col("line_no").cast("string"),
                                    F.lit(": '"), F.col("line"), F.lit("'")))
-    ok = _well_formed(fields)
-    return skip_comment_lines(lines).select(
+    ok = _well_formed()
+    return _fields(lines).select(
         *LINE_KEYS,
-        F.when(ok, fields[0].cast("bigint")).otherwise(error).alias("src"),
-        F.when(ok, fields[1].cast("bigint")).otherwise(error).alias("dst"))
+        F.when(ok, F.col("_from").cast("bigint")).otherwise(error).alias("src"),
+        F.when(ok, F.col("_to").cast("bigint")).otherwise(error).alias("dst"))
 
 
 def links(lines: DataFrame) -> DataFrame:

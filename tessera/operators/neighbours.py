@@ -23,7 +23,8 @@ the query to the block's faces (plus, for a query outside the unit box, its
 distance to the box in the other dimensions). When the query has k candidates
 and the k-th is strictly closer than that bound, its k nearest neighbours are
 final; otherwise it moves to the next, coarser level. At ``g == 1`` the block
-is the whole box, so every query is settled after at most ``m + 1`` levels.
+is the whole box (already so at ``g == 2``), so every query is settled after at
+most ``m`` levels.
 Each level's results are checkpointed to the shared checkpoint folder.
 """
 
@@ -200,9 +201,13 @@ class NeighbourIndex:
                                *[F.col(c).alias(f"_t{i}") for i, c in enumerate(self.features)],
                                _grid_exponent(F.col("_n_train"), self.per_cell).alias("_m"))
         self.max_m = gridded.agg(F.max("_m")).first()[0]
+        # With at most two cells per dimension the block around any cell is the
+        # whole grid, so the level where the largest grid has shrunk to two cells
+        # settles every query that is left.
+        self.last_level = max(0, (self.max_m or 0) - 1)
         # One level means every query is compared with its whole scope; only a
         # multi-level search reuses the training table often enough to pin it.
-        self.train = gridded.checkpoint() if self.max_m else gridded
+        self.train = gridded.checkpoint() if self.last_level else gridded
         self._empty_schema = _neighbour_schema(train, self.scope)
 
     def search(self, queries: DataFrame) -> DataFrame:
@@ -219,11 +224,11 @@ class NeighbourIndex:
         q = [F.col(f"_q{i}") for i in range(nf)]
         active = queries.select(*qkey, *[F.col(c).alias(f"_q{i}") for i, c in enumerate(self.features)],
                                 _grid_exponent(F.col("_n_train"), self.per_cell).alias("_m"))
-        if self.max_m:
+        if self.last_level:
             active = active.checkpoint()
         results = []
-        for level in range(self.max_m + 1):
-            last = level == self.max_m
+        for level in range(self.last_level + 1):
+            last = level == self.last_level
             g = _level_cells(level)
             located = active.select(*qkey, *q, "_m", g.alias("_g"),
                                     *[_cell(q[i], g).alias(f"_c{i}") for i in range(nf)])
@@ -246,8 +251,8 @@ class NeighbourIndex:
             best = top_n_per_group(scored, qkey,
                                    [F.col("distance").asc(), F.col("train_id").asc()], k).drop("rank")
             if last:
-                # One cell per dimension: the block is the whole box and every
-                # remaining query is settled.
+                # At most two cells per dimension: the block is the whole box
+                # and every remaining query is settled.
                 results.append(best)
                 break
             best = best.checkpoint()
