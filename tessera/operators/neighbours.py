@@ -12,10 +12,11 @@ Search without comparing every query with every training row
 ---------------------------------------------------------------
 Scaled training values lie in the unit box. Each scope gets a grid of
 ``g0 = 2**m`` cells per dimension, sized so that a cell holds about
-``points_per_cell`` training rows on average. At level ``L`` the grid has
-``g = max(1, g0 >> L)`` cells per dimension; a query (clamped into the box)
-is joined, on the cell key, with the training rows of the 3**4 cells around its
-own. This is an equi-join, so it partitions and scales like any other join.
+``points_per_cell`` training rows on average, with cell boundaries at the
+quantiles of the scope's training values in each dimension. At level ``L`` the
+grid keeps every ``2**L``-th boundary; a query is joined, on the cell key, with
+the training rows of the 3**4 cells around its own. This is an equi-join, so
+it partitions and scales like any other join.
 
 After ranking a query's candidates, any training row outside the searched
 block is provably farther than a lower bound computed from the distance of
@@ -46,11 +47,15 @@ LABEL = "species"
 DEFAULT_K = 15
 SWEEP_KS = (1, 3, 5, 7, 15)
 
-# Largest grid exponent: 2**15 cells per dimension keeps the 4-d cell key
-# within a signed 64-bit integer.
-_MAX_GRID_EXPONENT = 15
-# Safety margin on the lower bound against rounding in cell assignment.
+# Largest grid exponent: 2**8 cells per dimension (about 4e9 cells in four
+# dimensions, enough for 1e11 training rows per scope) keeps the quantile
+# boundaries per scope small.
+_MAX_GRID_EXPONENT = 8
+# Safety margin on the lower bound against rounding in distance arithmetic.
 _BOUND_MARGIN = 1e-9
+# Rank accuracy of the quantile boundaries (1/10000 of a scope's rows); the
+# boundaries only shape the cells, so their accuracy never affects results.
+_QUANTILE_ACCURACY = 10_000
 
 
 # --- preparation -----------------------------------------------------------
@@ -131,19 +136,18 @@ def _grid_exponent(n_train: Column, points_per_cell: float) -> Column:
     return F.least(F.greatest(m, F.lit(0)), F.lit(_MAX_GRID_EXPONENT)).cast("int")
 
 
-def _level_cells(level: int) -> Column:
-    """Cells per dimension at ``level``: the scope's 2**_m halved ``level`` times, at least 1."""
-    g0 = F.pow(F.lit(2.0), F.col("_m")).cast("long")
-    return F.greatest(F.lit(1).cast("long"), F.shiftright(g0, level))
+def _every(bounds: Column, step: Column):
+    """Position ``j`` -> the ``j * step``-th boundary (1-based): a coarser level's boundaries."""
+    return lambda j: F.element_at(bounds, j * step)
 
 
-def _cell(x: Column, g: Column) -> Column:
-    clamped = F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
-    return F.least(F.floor(clamped * g).cast("long"), g - 1)
+def _cell_of(x: Column, inner: Column) -> Column:
+    """Index of the cell holding ``x``: the number of inner boundaries at or below it."""
+    return F.aggregate(inner, F.lit(0), lambda acc, b: acc + F.when(b <= x, 1).otherwise(0))
 
 
 def _cell_key(cells: Sequence[Column], g: Column) -> Column:
-    key = cells[-1]
+    key = cells[-1].cast("long")
     for c in reversed(cells[:-1]):
         key = key * g + c
     return key
@@ -155,10 +159,16 @@ def _offsets(dims: int) -> Column:
                      for combo in itertools.product((-1, 0, 1), repeat=dims)])
 
 
-def _lower_bound(q: Sequence[Column], cells: Sequence[Column], g: Column) -> Column:
+def _lower_bound(q: Sequence[Column], cells: Sequence[Column], inner: Sequence[Column],
+                 g: Column) -> Column:
     """Distance below which no training row outside the searched block can lie.
 
-    Null when the block covers the whole grid (nothing lies outside).
+    Cell ``i`` of a dimension spans ``[B[i], B[i+1])`` with ``B[0] = -inf``,
+    ``B[g] = +inf`` and ``B[1..g-1]`` the inner boundaries. A row outside the
+    block around cell ``c`` lies, in some dimension, below ``B[c-1]`` or at or
+    above ``B[c+2]``; in every other dimension it is at least as far from the
+    query as the query is from the training range [0, 1]. Null when the block
+    covers the whole grid (nothing lies outside).
     """
     dims = len(q)
     excess = [F.greatest(q[d] - 1.0, -q[d], F.lit(0.0)) for d in range(dims)]
@@ -166,12 +176,12 @@ def _lower_bound(q: Sequence[Column], cells: Sequence[Column], g: Column) -> Col
     for d in range(dims):
         others = reduce(lambda a, b: a + b,
                         [excess[o] * excess[o] for o in range(dims) if o != d], F.lit(0.0))
-        low_face = (cells[d] - 1) / g
-        high_face = (cells[d] + 2) / g
+        low_face = F.try_element_at(inner[d], (cells[d] - 1).cast("int"))
+        high_face = F.try_element_at(inner[d], (cells[d] + 2).cast("int"))
         gap_low = F.greatest(q[d] - low_face - _BOUND_MARGIN, F.lit(0.0))
         gap_high = F.greatest(high_face - q[d] - _BOUND_MARGIN, F.lit(0.0))
-        candidates.append(F.when(cells[d] - 1 > 0, gap_low * gap_low + others))
-        candidates.append(F.when(cells[d] + 1 < g - 1, gap_high * gap_high + others))
+        candidates.append(F.when(cells[d] - 1 >= 1, gap_low * gap_low + others))
+        candidates.append(F.when(cells[d] + 2 <= g - 1, gap_high * gap_high + others))
     return F.sqrt(F.least(*candidates))
 
 
@@ -183,10 +193,19 @@ class NeighbourIndex:
     """Scaled training rows laid out on per-scope grids, searchable for exact k-NN.
 
     ``train``: scope..., train_id, train_species, features (scaled), _n_train.
-    The gridded training table is checkpointed once, so repeated searches (one
-    per micro-batch of a stream, say) do not re-read or re-scale it.
+
+    Cell boundaries are per-dimension quantiles of the scope's training rows
+    (``percentile_approx``), so cells follow the data: a few extreme values
+    that stretch the scaled range do not crowd every row into a handful of
+    cells. A scope with grid exponent ``m`` gets ``2**m`` cells per dimension
+    at level 0 and half as many at each following level. The gridded training
+    table is checkpointed once, so repeated searches (one per micro-batch of a
+    stream, say) do not re-read or re-scale it.
     """
 
+    # Scopes whose boundary rows are broadcast; more are joined by shuffle.
+    BROADCAST_SCOPES = 10_000
+
     def __init__(self, train: DataFrame, k: int, scope_cols: Sequence[str] = (),
                  features: Sequence[str] = FEATURES, points_per_cell: float | None = None):
         if k < 1:
@@ -194,6 +213,7 @@ class NeighbourIndex:
         self.k = k
         self.scope = list(scope_cols)
         self.features = list(features)
+        self.nf = len(self.features)
         self.per_cell = float(points_per_cell or 2 * k)
         self.spark = train.sparkSession
         checkpoint_root(self.spark)
@@ -209,6 +229,42 @@ class NeighbourIndex:
         # multi-level search reuses the training table often enough to pin it.
         self.train = gridded.checkpoint() if self.last_level else gridded
         self._empty_schema = _neighbour_schema(train, self.scope)
+        if self.max_m:
+            fractions = [j / 2 ** self.max_m for j in range(1, 2 ** self.max_m)]
+            quantiles = [F.percentile_approx(f"_t{i}", fractions, _QUANTILE_ACCURACY).alias(f"_b{i}")
+                         for i in range(self.nf)]
+            if self.scope:
+                bounds = self.train.groupBy(*self.scope).agg(F.max("_m").alias("_m"), *quantiles)
+                self.n_scopes = bounds.count()
+                self.bounds = bounds.checkpoint()
+            else:
+                self.bounds = self.train.agg(F.max("_m").alias("_m"), *quantiles)
+                self.bounds_row = self.bounds.first()
+
+    def _level_grid(self, df: DataFrame, level: int) -> DataFrame:
+        """``df`` with the level's cells per dimension (_g) and inner boundaries (_lb0..)."""
+        nf = self.nf
+        if not self.max_m:
+            return df.select("*", F.lit(1).cast("long").alias("_g"),
+                             *[F.array().cast("array<double>").alias(f"_lb{i}") for i in range(nf)])
+        if not self.scope:
+            row = self.bounds_row
+            g = 2 ** max(row["_m"] - level, 0)
+            step = 2 ** (self.max_m - row["_m"] + level)
+            inner = [[float(row[f"_b{i}"][j * step - 1]) for j in range(1, g)] for i in range(nf)]
+            return df.select("*", F.lit(g).cast("long").alias("_g"),
+                             *[F.array(*[F.lit(v) for v in inner[i]]).cast("array<double>")
+                               .alias(f"_lb{i}") for i in range(nf)])
+        g = F.when(F.col("_m") > level, F.pow(F.lit(2.0), F.col("_m") - level)).otherwise(1.0)
+        step = F.pow(F.lit(2.0), F.lit(self.max_m + level) - F.col("_m")).cast("int")
+        grid = self.bounds.select(
+            *self.scope, g.cast("long").alias("_g"),
+            *[F.when(g > 1, F.transform(F.sequence(F.lit(1), (g - 1).cast("int")),
+                                        _every(F.col(f"_b{i}"), step)))
+               .otherwise(F.array().cast("array<double>")).alias(f"_lb{i}") for i in range(nf)])
+        if self.n_scopes <= self.BROADCAST_SCOPES:
+            grid = F.broadcast(grid)
+        return df.join(grid, self.scope)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The k nearest training rows of every query within its scope.
@@ -219,19 +275,19 @@ class NeighbourIndex:
         """
         if self.max_m is None:
             return self.spark.createDataFrame([], self._empty_schema)
-        scope, nf, k = self.scope, len(self.features), self.k
+        scope, nf, k = self.scope, self.nf, self.k
         qkey = scope + ["query_id"]
         q = [F.col(f"_q{i}") for i in range(nf)]
         active = queries.select(*qkey, *[F.col(c).alias(f"_q{i}") for i, c in enumerate(self.features)],
                                 _grid_exponent(F.col("_n_train"), self.per_cell).alias("_m"))
         if self.last_level:
             active = active.checkpoint()
+        inner = [F.col(f"_lb{i}") for i in range(nf)]
         results = []
         for level in range(self.last_level + 1):
             last = level == self.last_level
-            g = _level_cells(level)
-            located = active.select(*qkey, *q, "_m", g.alias("_g"),
-                                    *[_cell(q[i], g).alias(f"_c{i}") for i in range(nf)])
+            located = self._level_grid(active, level).select(
+                *qkey, *q, "_m", "_g", *inner, *[_cell_of(q[i], inner[i]).alias(f"_c{i}") for i in range(nf)])
             cells = [F.col(f"_c{i}") for i in range(nf)]
             spread = located.select(*qkey, *q, "_g", *cells, F.explode(_offsets(nf)).alias("_o"))
             moved = [F.col(f"_c{i}") + F.col("_o")[i] for i in range(nf)]
@@ -239,11 +295,10 @@ class NeighbourIndex:
             probes = spread.where(inside).select(*qkey, *q,
                                                  _cell_key(moved, F.col("_g")).alias("_key"))
 
-            tg = _level_cells(level)
-            tcells = [_cell(F.col(f"_t{i}"), tg) for i in range(nf)]
-            keyed = self.train.select(*scope, "train_id", "train_species",
-                                      *[F.col(f"_t{i}") for i in range(nf)],
-                                      _cell_key(tcells, tg).alias("_key"))
+            tcells = [_cell_of(F.col(f"_t{i}"), inner[i]) for i in range(nf)]
+            keyed = self._level_grid(self.train, level).select(
+                *scope, "train_id", "train_species", *[F.col(f"_t{i}") for i in range(nf)],
+                _cell_key(tcells, F.col("_g")).alias("_key"))
 
             pairs = probes.join(keyed, scope + ["_key"])
             scored = pairs.select(*qkey, "train_id", "train_species",
@@ -251,14 +306,14 @@ class NeighbourIndex:
             best = top_n_per_group(scored, qkey,
                                    [F.col("distance").asc(), F.col("train_id").asc()], k).drop("rank")
             if last:
-                # At most two cells per dimension: the block is the whole box
+                # At most two cells per dimension: the block is the whole grid
                 # and every remaining query is settled.
                 results.append(best)
                 break
             best = best.checkpoint()
             summary = best.groupBy(*qkey).agg(F.count(F.lit(1)).alias("_cnt"),
                                               F.max("distance").alias("_dk"))
-            bound = _lower_bound(q, cells, F.col("_g"))
+            bound = _lower_bound(q, cells, inner, F.col("_g"))
             settled = bound.isNull() | ((F.col("_cnt") >= k) & (F.col("_dk") < bound))
             status = (located.join(summary, qkey, "left")
                       .select(*qkey, *q, "_m", F.coalesce(settled, F.lit(False)).alias("_settled"))
