@@ -220,6 +220,14 @@ class NeighbourIndex:
         gridded = train.select(*self.scope, "train_id", "train_species",
                                *[F.col(c).alias(f"_t{i}") for i, c in enumerate(self.features)],
                                _grid_exponent(F.col("_n_train"), self.per_cell).alias("_m"))
+        # Copies of one training row tie on (distance, id), so no ranking can
+        # use more than k of them: keep at most k, however many there are.
+        # Counting copies is a partial aggregate, so a row repeated millions of
+        # times never reaches one task whole.
+        copies = gridded.groupBy(*gridded.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        gridded = copies.select(*gridded.columns, F.explode(
+            F.array_repeat(F.lit(True), F.least(F.col("_copies"), F.lit(k)).cast("int"))).alias("_c"))
+        gridded = gridded.drop("_c")
         self.max_m = gridded.agg(F.max("_m")).first()[0]
         # With at most two cells per dimension the block around any cell is the
         # whole grid, so the level where the largest grid has shrunk to two cells
@@ -365,6 +373,17 @@ def k_nearest(specimens: DataFrame, k: int = DEFAULT_K, scope_cols: Sequence[str
     return rank_found(found, k, scope_cols)
 
 
+def merge_ranked_candidates(candidates: Sequence[DataFrame], k: int,
+                            scope_cols: Sequence[str] = ()) -> DataFrame:
+    """One ranking per query from several candidate tables, duplicates kept.
+
+    Each table holds scope..., query_id, train_id, train_species, distance (for
+    example the candidates found in different input files); the first k of the
+    union are numbered as in ``rank_found``.
+    """
+    return rank_found(reduce(lambda a, b: a.unionByName(b), candidates), k, scope_cols)
+
+
 def rank_found(found: DataFrame, k: int, scope_cols: Sequence[str] = ()) -> DataFrame:
     """Pool per-scope search results by query id and number the first k.
 

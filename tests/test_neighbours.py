@@ -143,3 +143,14 @@ def test_laws(spark, sf001):
     ranked = plans.rank_neighbours(spark, sf001).where("rank <= 15")
     assert rows_of(ranked.select("query_id", "rank", "train_id", "train_species", "distance")) == \
         rows_of(plans.k_nearest_neighbours(spark, sf001))
+
+
+def test_many_copies_of_one_training_row(spark):
+    near = (1, "a", 5.0, 2.0, 1.0, 0.5, "copied")
+    rows = [near] * 40 + GOLDEN
+    specimens = spark.createDataFrame(rows, SCHEMA)
+    got = nb.k_nearest(specimens, 15).orderBy("query_id", "rank").collect()
+    want = nb.rank_neighbours(specimens).where("rank <= 15").orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.train_id, r.train_species) for r in got] == \
+        [(r.query_id, r.rank, r.train_id, r.train_species) for r in want]
+    assert [r.distance for r in got] == pytest.approx([r.distance for r in want])
