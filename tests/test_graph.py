@@ -7,6 +7,8 @@ from tessera.operators import graph as gr
 from tessera.plans import graph as plans
 from tests.oracle import assert_same, rows_of
 
+# A made-up edge list with comments, tabs, doubled spaces, a carriage return,
+# a leading space, a repeated link, a self-link, a sign and leading zeros.
 GOLDEN = ["# links", "# from to", "1 2", "1\t3", "2  3", "1 2\r", " 4 4", "#", "+5 007"]
 
 

@@ -13,6 +13,8 @@ from tests.oracle import assert_same, rows_of
 SCHEMA = ("specimen_id bigint, lot string, sepal_length_cm double, sepal_width_cm double, "
           "petal_length_cm double, petal_width_cm double, species string")
 
+# Made-up specimens whose scaled values are exact in binary, so distance ties are
+# true ties; query 8 appears twice, as a copy.
 GOLDEN = [
     (1, "a", 4.0, 2.0, 1.0, 0.0, "setosa"),
     (2, "a", 5.0, 2.0, 1.0, 0.0, "setosa"),
