@@ -216,7 +216,6 @@ class NeighbourIndex:
         self.nf = len(self.features)
         self.per_cell = float(points_per_cell or 2 * k)
         self.spark = train.sparkSession
-        checkpoint_root(self.spark)
         gridded = train.select(*self.scope, "train_id", "train_species",
                                *[F.col(c).alias(f"_t{i}") for i, c in enumerate(self.features)],
                                _grid_exponent(F.col("_n_train"), self.per_cell).alias("_m"))
@@ -234,8 +233,12 @@ class NeighbourIndex:
         # settles every query that is left.
         self.last_level = max(0, (self.max_m or 0) - 1)
         # One level means every query is compared with its whole scope; only a
-        # multi-level search reuses the training table often enough to pin it.
-        self.train = gridded.checkpoint() if self.last_level else gridded
+        # multi-level search reuses the training table often enough to pin it,
+        # and only then is the shared checkpoint folder needed.
+        if self.last_level:
+            checkpoint_root(self.spark)
+            gridded = gridded.checkpoint()
+        self.train = gridded
         self._empty_schema = _neighbour_schema(train, self.scope)
         if self.max_m:
             fractions = [j / 2 ** self.max_m for j in range(1, 2 ** self.max_m)]
