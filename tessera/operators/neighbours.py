@@ -277,13 +277,17 @@ class NeighbourIndex:
             grid = F.broadcast(grid)
         return df.join(grid, self.scope)
 
-    def search(self, queries: DataFrame) -> DataFrame:
+    def search(self, queries: DataFrame, record_levels: bool = False) -> DataFrame:
         """The k nearest training rows of every query within its scope.
 
         ``queries``: scope..., query_id, features (scaled), _n_train, one row per
         (scope, query_id). Returns scope..., query_id, train_id, train_species,
         distance for ranks 1..min(k, training rows of the scope), unranked.
+        With ``record_levels`` the number of queries settled at each level but
+        the last is kept in ``self.settled_per_level`` (one extra count per
+        level), which helps to tune ``points_per_cell``.
         """
+        self.settled_per_level = []
         if self.max_m is None:
             return self.spark.createDataFrame([], self._empty_schema)
         scope, nf, k = self.scope, self.nf, self.k
@@ -330,6 +334,8 @@ class NeighbourIndex:
                       .select(*qkey, *q, "_m", F.coalesce(settled, F.lit(False)).alias("_settled"))
                       .checkpoint())
             results.append(best.join(status.where("_settled").select(*qkey), qkey, "left_semi"))
+            if record_levels:
+                self.settled_per_level.append(status.where("_settled").count())
             active = status.where(~F.col("_settled")).drop("_settled")
             if active.isEmpty():
                 break

@@ -156,3 +156,13 @@ def test_many_copies_of_one_training_row(spark):
     assert [(r.query_id, r.rank, r.train_id, r.train_species) for r in got] == \
         [(r.query_id, r.rank, r.train_id, r.train_species) for r in want]
     assert [r.distance for r in got] == pytest.approx([r.distance for r in want])
+
+
+def test_grid_prunes_candidates(spark):
+    specimens = _random_specimens(spark, 3000, seed=11, outliers=False)
+    train_s, queries_s = nb._prepared(specimens, [])
+    index = nb.NeighbourIndex(train_s, 3, points_per_cell=2)
+    index.search(queries_s, record_levels=True).count()
+    assert index.last_level >= 1
+    # Most queries are settled before the last (whole-grid) level.
+    assert index.settled_per_level[0] > 0.5 * queries_s.count()
