@@ -10,28 +10,18 @@ and a tied vote goes to the tied label whose best-ranked member comes first.
 
 Search without comparing every query with every training row
 ---------------------------------------------------------------
-Scaled training values lie in the unit box. Each scope gets a grid of
-``g0 = 2**m`` cells per dimension, sized so that a cell holds about
-``points_per_cell`` training rows on average, with cell boundaries at the
-quantiles of the scope's training values in each dimension. At level ``L`` the
-grid keeps every ``2**L``-th boundary; a query is joined, on the cell key, with
-the training rows of the 3**4 cells around its own. This is an equi-join, so
-it partitions and scales like any other join.
-
-After ranking a query's candidates, any training row outside the searched
-block is provably farther than a lower bound computed from the distance of
-the query to the block's faces (plus, for a query outside the unit box, its
-distance to the box in the other dimensions). When the query has k candidates
-and the k-th is strictly closer than that bound, its k nearest neighbours are
-final; otherwise it moves to the next, coarser level. At ``g == 1`` the block
-is the whole box (already so at ``g == 2``), so every query is settled after at
-most ``m`` levels.
-Each level's results are checkpointed to the shared checkpoint folder.
+The training rows of each scope are split into a k-d tree (median splits on
+each node's widest axis, one aggregate-and-join pass per depth) whose leaves
+hold up to ``DEFAULT_LEAF_ROWS`` rows. A query first ranks the rows of its own
+leaf, which bounds its k-th distance by U; then only leaves whose bounding box
+lies within U of the query are searched. Every step is an equi-join on
+(scope, node), so the work partitions like any join and adapts to clustered,
+correlated or stretched data; the result is exact.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -46,15 +36,11 @@ ID = "specimen_id"
 LABEL = "species"
 DEFAULT_K = 15
 SWEEP_KS = (1, 3, 5, 7, 15)
+# Training rows per k-d tree leaf unless a caller asks otherwise.
+DEFAULT_LEAF_ROWS = 2048
 
-# Largest grid exponent: 2**8 cells per dimension (about 4e9 cells in four
-# dimensions, enough for 1e11 training rows per scope) keeps the quantile
-# boundaries per scope small.
-_MAX_GRID_EXPONENT = 8
-# Safety margin on the lower bound against rounding in distance arithmetic.
-_BOUND_MARGIN = 1e-9
-# Rank accuracy of the quantile boundaries (1/10000 of a scope's rows); the
-# boundaries only shape the cells, so their accuracy never affects results.
+# Rank accuracy of the split medians (1/10000 of a node's rows); medians only
+# shape the tree, so their accuracy never affects results.
 _QUANTILE_ACCURACY = 10_000
 
 
@@ -130,81 +116,56 @@ def min_max_scale(df: DataFrame, stats: DataFrame, scope_cols: Sequence[str] = (
 
 # --- exact search ----------------------------------------------------------
 
-def _grid_exponent(n_train: Column, points_per_cell: float) -> Column:
-    cells = F.greatest(F.lit(1.0), n_train / F.lit(float(points_per_cell)))
-    m = F.floor(F.log2(cells) / 4)
-    return F.least(F.greatest(m, F.lit(0)), F.lit(_MAX_GRID_EXPONENT)).cast("int")
-
-
-def _every(bounds: Column, step: Column):
-    """Position ``j`` -> the ``j * step``-th boundary (1-based): a coarser level's boundaries."""
-    return lambda j: F.element_at(bounds, j * step)
-
-
-def _cell_of(x: Column, inner: Column) -> Column:
-    """Index of the cell holding ``x``: the number of inner boundaries at or below it."""
-    return F.aggregate(inner, F.lit(0), lambda acc, b: acc + F.when(b <= x, 1).otherwise(0))
-
-
-def _cell_key(cells: Sequence[Column], g: Column) -> Column:
-    key = cells[-1].cast("long")
-    for c in reversed(cells[:-1]):
-        key = key * g + c
-    return key
-
+def _distance(q: Sequence[Column], t: Sequence[Column]) -> Column:
+    return F.sqrt(reduce(lambda a, b: a + b, [(a - b) * (a - b) for a, b in zip(q, t)]))
 
-def _offsets(dims: int) -> Column:
-    """All 3**dims cell offsets of a block around a cell."""
-    return F.array(*[F.array(*[F.lit(o) for o in combo])
-                     for combo in itertools.product((-1, 0, 1), repeat=dims)])
 
+def _box_distance(q: Sequence[Column], lo: Sequence[Column], hi: Sequence[Column]) -> Column:
+    """Distance from a point to an axis-aligned box (0 inside it)."""
+    gaps = [F.greatest(lo[d] - q[d], q[d] - hi[d], F.lit(0.0)) for d in range(len(q))]
+    return F.sqrt(reduce(lambda a, b: a + b, [g * g for g in gaps]))
 
-def _lower_bound(q: Sequence[Column], cells: Sequence[Column], inner: Sequence[Column],
-                 g: Column) -> Column:
-    """Distance below which no training row outside the searched block can lie.
 
-    Cell ``i`` of a dimension spans ``[B[i], B[i+1])`` with ``B[0] = -inf``,
-    ``B[g] = +inf`` and ``B[1..g-1]`` the inner boundaries. A row outside the
-    block around cell ``c`` lies, in some dimension, below ``B[c-1]`` or at or
-    above ``B[c+2]``; in every other dimension it is at least as far from the
-    query as the query is from the training range [0, 1]. Null when the block
-    covers the whole grid (nothing lies outside).
-    """
-    dims = len(q)
-    excess = [F.greatest(q[d] - 1.0, -q[d], F.lit(0.0)) for d in range(dims)]
-    candidates = []
-    for d in range(dims):
-        others = reduce(lambda a, b: a + b,
-                        [excess[o] * excess[o] for o in range(dims) if o != d], F.lit(0.0))
-        low_face = F.try_element_at(inner[d], (cells[d] - 1).cast("int"))
-        high_face = F.try_element_at(inner[d], (cells[d] + 2).cast("int"))
-        gap_low = F.greatest(q[d] - low_face - _BOUND_MARGIN, F.lit(0.0))
-        gap_high = F.greatest(high_face - q[d] - _BOUND_MARGIN, F.lit(0.0))
-        candidates.append(F.when(cells[d] - 1 >= 1, gap_low * gap_low + others))
-        candidates.append(F.when(cells[d] + 2 <= g - 1, gap_high * gap_high + others))
-    return F.sqrt(F.least(*candidates))
+def _widest(mins: Sequence[Column], maxs: Sequence[Column]) -> Column:
+    """Index of the first axis with the largest extent."""
+    widths = [mx - mn for mn, mx in zip(mins, maxs)]
+    widest = F.greatest(*widths)
+    choice = F.lit(len(widths) - 1)
+    for d in reversed(range(len(widths) - 1)):
+        choice = F.when(widths[d] == widest, F.lit(d)).otherwise(choice)
+    return choice
 
 
-def _distance(q: Sequence[Column], t: Sequence[Column]) -> Column:
-    return F.sqrt(reduce(lambda a, b: a + b, [(a - b) * (a - b) for a, b in zip(q, t)]))
+def _pick(values: Sequence[Column], index: Column) -> Column:
+    out = values[-1]
+    for d in reversed(range(len(values) - 1)):
+        out = F.when(index == d, values[d]).otherwise(out)
+    return out
 
 
 class NeighbourIndex:
-    """Scaled training rows laid out on per-scope grids, searchable for exact k-NN.
+    """A k-d tree over the scaled training rows of every scope, searched exactly.
 
     ``train``: scope..., train_id, train_species, features (scaled), _n_train.
 
-    Cell boundaries are per-dimension quantiles of the scope's training rows
-    (``percentile_approx``), so cells follow the data: a few extreme values
-    that stretch the scaled range do not crowd every row into a handful of
-    cells. A scope with grid exponent ``m`` gets ``2**m`` cells per dimension
-    at level 0 and half as many at each following level. The gridded training
-    table is checkpointed once, so repeated searches (one per micro-batch of a
-    stream, say) do not re-read or re-scale it.
+    Building splits every node holding more than ``leaf_size`` rows at the
+    (approximate) median of its widest axis, one depth per pass: a grouped
+    aggregate gives each node's count, bounding box and per-axis medians, and a
+    join with the (size-checked, broadcast) split table moves every row to its
+    child. Leaves hold about ``leaf_size / 2`` to ``leaf_size`` rows however the
+    rows are clustered or correlated. Each pass is checkpointed.
+
+    Searching a query descends to its own leaf, whose rows give an upper bound
+    U on its k-th distance. A frontier of (query, node) pairs then walks down
+    from the root keeping only children whose bounding box lies within U;
+    every training row within U lies in a surviving leaf, so ranking the rows
+    of those leaves gives the exact k nearest. All steps are equi-joins on
+    (scope, node).
     """
 
-    # Scopes whose boundary rows are broadcast; more are joined by shuffle.
-    BROADCAST_SCOPES = 10_000
+    # Split tables with at most this many nodes are broadcast; larger ones are
+    # joined by shuffle.
+    BROADCAST_NODES = 200_000
 
     def __init__(self, train: DataFrame, k: int, scope_cols: Sequence[str] = (),
                  features: Sequence[str] = FEATURES, points_per_cell: float | None = None):
@@ -214,68 +175,93 @@ class NeighbourIndex:
         self.scope = list(scope_cols)
         self.features = list(features)
         self.nf = len(self.features)
-        self.per_cell = float(points_per_cell or 2 * k)
+        # Distances are cheap, vectorised arithmetic while every tree level
+        # costs a pass over the training rows, so leaves are large by default.
+        # A leaf must hold at least k rows for its upper bound to be finite.
+        self.leaf_size = max(2 * k, int(math.ceil(points_per_cell or max(4 * k, DEFAULT_LEAF_ROWS))))
         self.spark = train.sparkSession
-        gridded = train.select(*self.scope, "train_id", "train_species",
-                               *[F.col(c).alias(f"_t{i}") for i, c in enumerate(self.features)],
-                               _grid_exponent(F.col("_n_train"), self.per_cell).alias("_m"))
+        checkpoint_root(self.spark)
+        nf, scope = self.nf, self.scope
+        t = [F.col(f"_t{i}") for i in range(nf)]
+        rows = train.select(*scope, "train_id", "train_species",
+                            *[F.col(c).alias(f"_t{i}") for i, c in enumerate(self.features)])
         # Copies of one training row tie on (distance, id), so no ranking can
         # use more than k of them: keep at most k, however many there are.
         # Counting copies is a partial aggregate, so a row repeated millions of
         # times never reaches one task whole.
-        copies = gridded.groupBy(*gridded.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        gridded = copies.select(*gridded.columns, F.explode(
+        copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        rows = copies.select(*rows.columns, F.explode(
             F.array_repeat(F.lit(True), F.least(F.col("_copies"), F.lit(k)).cast("int"))).alias("_c"))
-        gridded = gridded.drop("_c")
-        self.max_m = gridded.agg(F.max("_m")).first()[0]
-        # With at most two cells per dimension the block around any cell is the
-        # whole grid, so the level where the largest grid has shrunk to two cells
-        # settles every query that is left.
-        self.last_level = max(0, (self.max_m or 0) - 1)
-        # One level means every query is compared with its whole scope; only a
-        # multi-level search reuses the training table often enough to pin it,
-        # and only then is the shared checkpoint folder needed.
-        if self.last_level:
-            checkpoint_root(self.spark)
-            gridded = gridded.checkpoint()
-        self.train = gridded
-        self._empty_schema = _neighbour_schema(train, self.scope)
-        if self.max_m:
-            fractions = [j / 2 ** self.max_m for j in range(1, 2 ** self.max_m)]
-            quantiles = [F.percentile_approx(f"_t{i}", fractions, _QUANTILE_ACCURACY).alias(f"_b{i}")
-                         for i in range(self.nf)]
-            if self.scope:
-                bounds = self.train.groupBy(*self.scope).agg(F.max("_m").alias("_m"), *quantiles)
-                self.n_scopes = bounds.count()
-                self.bounds = bounds.checkpoint()
-            else:
-                self.bounds = self.train.agg(F.max("_m").alias("_m"), *quantiles)
-                self.bounds_row = self.bounds.first()
-
-    def _level_grid(self, df: DataFrame, level: int) -> DataFrame:
-        """``df`` with the level's cells per dimension (_g) and inner boundaries (_lb0..)."""
-        nf = self.nf
-        if not self.max_m:
-            return df.select("*", F.lit(1).cast("long").alias("_g"),
-                             *[F.array().cast("array<double>").alias(f"_lb{i}") for i in range(nf)])
-        if not self.scope:
-            row = self.bounds_row
-            g = 2 ** max(row["_m"] - level, 0)
-            step = 2 ** (self.max_m - row["_m"] + level)
-            inner = [[float(row[f"_b{i}"][j * step - 1]) for j in range(1, g)] for i in range(nf)]
-            return df.select("*", F.lit(g).cast("long").alias("_g"),
-                             *[F.array(*[F.lit(v) for v in inner[i]]).cast("array<double>")
-                               .alias(f"_lb{i}") for i in range(nf)])
-        g = F.when(F.col("_m") > level, F.pow(F.lit(2.0), F.col("_m") - level)).otherwise(1.0)
-        step = F.pow(F.lit(2.0), F.lit(self.max_m + level) - F.col("_m")).cast("int")
-        grid = self.bounds.select(
-            *self.scope, g.cast("long").alias("_g"),
-            *[F.when(g > 1, F.transform(F.sequence(F.lit(1), (g - 1).cast("int")),
-                                        _every(F.col(f"_b{i}"), step)))
-               .otherwise(F.array().cast("array<double>")).alias(f"_lb{i}") for i in range(nf)])
-        if self.n_scopes <= self.BROADCAST_SCOPES:
-            grid = F.broadcast(grid)
-        return df.join(grid, self.scope)
+        rows = rows.drop("_c").withColumn("_node", F.lit(1).cast("long")).checkpoint()
+
+        self.splits: list[tuple[DataFrame, bool]] = []
+        internal = []
+        while True:
+            stats = rows.groupBy(*scope, "_node").agg(
+                F.count(F.lit(1)).alias("_n"),
+                *[F.min(f"_t{i}").alias(f"_lo{i}") for i in range(nf)],
+                *[F.max(f"_t{i}").alias(f"_hi{i}") for i in range(nf)],
+                *[F.percentile_approx(f"_t{i}", 0.5, _QUANTILE_ACCURACY).alias(f"_med{i}")
+                  for i in range(nf)]).checkpoint()
+            mins = [F.col(f"_lo{i}") for i in range(nf)]
+            maxs = [F.col(f"_hi{i}") for i in range(nf)]
+            dim = _widest(mins, maxs)
+            value = _pick([F.col(f"_med{i}") for i in range(nf)], dim)
+            splittable = (F.col("_n") > self.leaf_size) & (F.greatest(*[mx - mn for mn, mx in
+                                                                       zip(mins, maxs)]) > 0)
+            split = stats.where(splittable).select(
+                *scope, "_node", dim.alias("_dim"), value.alias("_val"),
+                # When the median equals the minimum, ties go left, so both
+                # children are non-empty.
+                (value <= _pick(mins, dim)).alias("_ties_left"))
+            n_split = split.count()
+            box = [*scope, "_node", *[f"_lo{i}" for i in range(nf)], *[f"_hi{i}" for i in range(nf)]]
+            if n_split == 0:
+                leaves = stats.select(*box, F.lit(False).alias("_split"))
+                break
+            internal.append(stats.join(split.select(*scope, "_node"), [*scope, "_node"], "left_semi")
+                            .select(*box, F.lit(True).alias("_split")))
+            broadcastable = n_split <= self.BROADCAST_NODES
+            self.splits.append((split, broadcastable))
+            joined = rows.join(F.broadcast(split) if broadcastable else split, [*scope, "_node"], "left")
+            go_right = F.when(F.col("_ties_left"), _pick(t, F.col("_dim")) > F.col("_val")) \
+                .otherwise(_pick(t, F.col("_dim")) >= F.col("_val"))
+            child = F.when(F.col("_dim").isNull(), F.col("_node")).otherwise(
+                F.col("_node") * 2 + go_right.cast("long"))
+            rows = joined.select(*scope, "train_id", "train_species", *t,
+                                 child.alias("_node")).checkpoint()
+        self.rows = rows
+        self.nodes = reduce(lambda a, b: a.unionByName(b), internal + [leaves]).checkpoint()
+        self.n_nodes = self.nodes.count()
+        self.depth = len(self.splits)
+        self._empty_schema = _neighbour_schema(train, scope)
+
+    def _nodes(self) -> DataFrame:
+        return F.broadcast(self.nodes) if self.n_nodes <= self.BROADCAST_NODES else self.nodes
+
+    def _own_leaf(self, queries: DataFrame) -> DataFrame:
+        """Queries with the leaf their point falls into (_node)."""
+        q = [F.col(f"_q{i}") for i in range(self.nf)]
+        located = queries.withColumn("_node", F.lit(1).cast("long"))
+        for split, broadcastable in self.splits:
+            joined = located.join(F.broadcast(split) if broadcastable else split,
+                                  [*self.scope, "_node"], "left")
+            go_right = F.when(F.col("_ties_left"), _pick(q, F.col("_dim")) > F.col("_val")) \
+                .otherwise(_pick(q, F.col("_dim")) >= F.col("_val"))
+            child = F.when(F.col("_dim").isNull(), F.col("_node")).otherwise(
+                F.col("_node") * 2 + go_right.cast("long"))
+            located = joined.select(*queries.columns, child.alias("_node"))
+        return located
+
+    def _rank(self, probes: DataFrame) -> DataFrame:
+        """Rank the training rows of each probed (query, node) pair; keep k per query."""
+        nf, qkey = self.nf, self.scope + ["query_id"]
+        pairs = probes.join(self.rows, [*self.scope, "_node"])
+        scored = pairs.select(*qkey, "train_id", "train_species",
+                              _distance([F.col(f"_q{i}") for i in range(nf)],
+                                        [F.col(f"_t{i}") for i in range(nf)]).alias("distance"))
+        return top_n_per_group(scored, qkey, [F.col("distance").asc(), F.col("train_id").asc()],
+                               self.k).drop("rank")
 
     def search(self, queries: DataFrame, record_levels: bool = False) -> DataFrame:
         """The k nearest training rows of every query within its scope.
@@ -283,63 +269,39 @@ class NeighbourIndex:
         ``queries``: scope..., query_id, features (scaled), _n_train, one row per
         (scope, query_id). Returns scope..., query_id, train_id, train_species,
         distance for ranks 1..min(k, training rows of the scope), unranked.
-        With ``record_levels`` the number of queries settled at each level but
-        the last is kept in ``self.settled_per_level`` (one extra count per
-        level), which helps to tune ``points_per_cell``.
+        With ``record_levels`` the number of (query, leaf) pairs searched and
+        the number of queries are kept in ``self.searched_leaves`` and
+        ``self.n_queries`` (two extra counts), which helps to tune the leaf size.
         """
-        self.settled_per_level = []
-        if self.max_m is None:
-            return self.spark.createDataFrame([], self._empty_schema)
-        scope, nf, k = self.scope, self.nf, self.k
+        nf, scope, k = self.nf, self.scope, self.k
         qkey = scope + ["query_id"]
         q = [F.col(f"_q{i}") for i in range(nf)]
-        active = queries.select(*qkey, *[F.col(c).alias(f"_q{i}") for i, c in enumerate(self.features)],
-                                _grid_exponent(F.col("_n_train"), self.per_cell).alias("_m"))
-        if self.last_level:
-            active = active.checkpoint()
-        inner = [F.col(f"_lb{i}") for i in range(nf)]
-        results = []
-        for level in range(self.last_level + 1):
-            last = level == self.last_level
-            located = self._level_grid(active, level).select(
-                *qkey, *q, "_m", "_g", *inner, *[_cell_of(q[i], inner[i]).alias(f"_c{i}") for i in range(nf)])
-            cells = [F.col(f"_c{i}") for i in range(nf)]
-            spread = located.select(*qkey, *q, "_g", *cells, F.explode(_offsets(nf)).alias("_o"))
-            moved = [F.col(f"_c{i}") + F.col("_o")[i] for i in range(nf)]
-            inside = reduce(lambda a, b: a & b, [(m >= 0) & (m < F.col("_g")) for m in moved])
-            probes = spread.where(inside).select(*qkey, *q,
-                                                 _cell_key(moved, F.col("_g")).alias("_key"))
-
-            tcells = [_cell_of(F.col(f"_t{i}"), inner[i]) for i in range(nf)]
-            keyed = self._level_grid(self.train, level).select(
-                *scope, "train_id", "train_species", *[F.col(f"_t{i}") for i in range(nf)],
-                _cell_key(tcells, F.col("_g")).alias("_key"))
-
-            pairs = probes.join(keyed, scope + ["_key"])
-            scored = pairs.select(*qkey, "train_id", "train_species",
-                                  _distance(q, [F.col(f"_t{i}") for i in range(nf)]).alias("distance"))
-            best = top_n_per_group(scored, qkey,
-                                   [F.col("distance").asc(), F.col("train_id").asc()], k).drop("rank")
-            if last:
-                # At most two cells per dimension: the block is the whole grid
-                # and every remaining query is settled.
-                results.append(best)
-                break
-            best = best.checkpoint()
-            summary = best.groupBy(*qkey).agg(F.count(F.lit(1)).alias("_cnt"),
-                                              F.max("distance").alias("_dk"))
-            bound = _lower_bound(q, cells, inner, F.col("_g"))
-            settled = bound.isNull() | ((F.col("_cnt") >= k) & (F.col("_dk") < bound))
-            status = (located.join(summary, qkey, "left")
-                      .select(*qkey, *q, "_m", F.coalesce(settled, F.lit(False)).alias("_settled"))
-                      .checkpoint())
-            results.append(best.join(status.where("_settled").select(*qkey), qkey, "left_semi"))
-            if record_levels:
-                self.settled_per_level.append(status.where("_settled").count())
-            active = status.where(~F.col("_settled")).drop("_settled")
-            if active.isEmpty():
-                break
-        return reduce(lambda a, b: a.unionByName(b), results)
+        points = queries.select(*qkey, *[F.col(c).alias(f"_q{i}") for i, c in enumerate(self.features)])
+        if self.depth == 0:
+            # A single leaf per scope: every query ranks its scope's rows.
+            return self._rank(points.withColumn("_node", F.lit(1).cast("long")))
+        points = points.checkpoint()
+        first = self._rank(self._own_leaf(points))
+        bound = first.groupBy(*qkey).agg(
+            F.when(F.count(F.lit(1)) >= k, F.max("distance")).alias("_u"))
+        # Rows tied with the bound must be found too; the margin covers rounding.
+        limit = F.coalesce(F.col("_u") * (1 + 1e-12) + 1e-12, F.lit(float("inf")))
+        frontier = points.join(bound, qkey, "left").select(
+            *qkey, *q, limit.alias("_limit"), F.lit(1).cast("long").alias("_node")).checkpoint()
+        box = [F.col(f"_lo{i}") for i in range(nf)], [F.col(f"_hi{i}") for i in range(nf)]
+        for _ in range(self.depth):
+            known = frontier.join(self._nodes(), [*scope, "_node"])
+            stay = known.where(~F.col("_split")).select(*frontier.columns)
+            children = known.where("_split").select(
+                *qkey, *q, "_limit", F.explode(F.array(F.col("_node") * 2, F.col("_node") * 2 + 1))
+                .alias("_node"))
+            kept = (children.join(self._nodes(), [*scope, "_node"])
+                    .where(_box_distance(q, *box) <= F.col("_limit")).select(*frontier.columns))
+            frontier = stay.unionByName(kept).checkpoint()
+        if record_levels:
+            self.searched_leaves = frontier.count()
+            self.n_queries = points.count()
+        return self._rank(frontier.select(*qkey, *q, "_node"))
 
 
 def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int,

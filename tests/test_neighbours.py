@@ -158,11 +158,12 @@ def test_many_copies_of_one_training_row(spark):
     assert [r.distance for r in got] == pytest.approx([r.distance for r in want])
 
 
-def test_grid_prunes_candidates(spark):
-    specimens = _random_specimens(spark, 3000, seed=11, outliers=False)
+def test_tree_prunes_candidates(spark):
+    specimens = _random_specimens(spark, 3000, seed=11)
     train_s, queries_s = nb._prepared(specimens, [])
-    index = nb.NeighbourIndex(train_s, 3, points_per_cell=2)
+    index = nb.NeighbourIndex(train_s, 3, points_per_cell=16)
     index.search(queries_s, record_levels=True).count()
-    assert index.last_level >= 1
-    # Most queries are settled before the last (whole-grid) level.
-    assert index.settled_per_level[0] > 0.5 * queries_s.count()
+    leaves = index.nodes.where(~F.col("_split")).count()
+    assert index.depth >= 4
+    # A query searches a small share of all leaves.
+    assert index.searched_leaves < 0.1 * index.n_queries * leaves
