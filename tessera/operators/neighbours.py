@@ -192,9 +192,15 @@ class NeighbourIndex:
         copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
         rows = copies.select(*rows.columns, F.explode(
             F.array_repeat(F.lit(True), F.least(F.col("_copies"), F.lit(k)).cast("int"))).alias("_c"))
-        rows = rows.drop("_c").withColumn("_node", F.lit(1).cast("long")).checkpoint()
-
+        rows = rows.drop("_c").withColumn("_node", F.lit(1).cast("long"))
         self.splits: list[tuple[DataFrame, bool]] = []
+        self._empty_schema = _neighbour_schema(train, scope)
+        largest = train.agg(F.max("_n_train")).first()[0]
+        if largest is None or largest <= self.leaf_size:
+            # Every scope fits in one leaf: no tree to build.
+            self.rows, self.depth = rows, 0
+            return
+        rows = rows.checkpoint()
         internal = []
         while True:
             stats = rows.groupBy(*scope, "_node").agg(
@@ -234,7 +240,6 @@ class NeighbourIndex:
         self.nodes = reduce(lambda a, b: a.unionByName(b), internal + [leaves]).checkpoint()
         self.n_nodes = self.nodes.count()
         self.depth = len(self.splits)
-        self._empty_schema = _neighbour_schema(train, scope)
 
     def _nodes(self) -> DataFrame:
         return F.broadcast(self.nodes) if self.n_nodes <= self.BROADCAST_NODES else self.nodes
