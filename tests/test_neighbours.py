@@ -105,7 +105,7 @@ def _random_specimens(spark, n, seed, clusters=3, outliers=True):
 
 @pytest.mark.parametrize("k,per_cell,scope", [(1, 0.02, ()), (3, 0.1, ()), (15, 0.5, ()),
                                               (5, 0.1, ("lot",))])
-def test_grid_search_equals_brute_force(spark, k, per_cell, scope):
+def test_tree_search_equals_brute_force(spark, k, per_cell, scope):
     specimens = _random_specimens(spark, 1500, seed=k)
     found = nb.k_nearest(specimens, k, list(scope), points_per_cell=per_cell)
     train_s, queries_s = nb._prepared(specimens, list(scope))
