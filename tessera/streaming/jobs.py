@@ -29,6 +29,8 @@ from tessera.sources.tables import (LINK_LINES_SCHEMA, MATRIX_LINES_SCHEMA, MOVI
 from tessera.streaming.changelog import BATCH_COL, ChangelogTable
 
 AVAILABLE_NOW = {"availableNow": True}
+# Keyed result tables write a full snapshot every this many micro-batches.
+SNAPSHOT_EVERY = 50
 
 _COUNTS_SCHEMA = StructType([StructField("genre", StringType()), StructField("word", StringType()),
                              StructField("n", LongType())])
@@ -50,8 +52,8 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def _counts_table(work_dir: str) -> ChangelogTable:
-    return ChangelogTable(f"{work_dir}/counts", ["genre", "word"], _COUNTS_SCHEMA)
+def _counts_table(work_dir: str, snapshot_every: int = SNAPSHOT_EVERY) -> ChangelogTable:
+    return ChangelogTable(f"{work_dir}/counts", ["genre", "word"], _COUNTS_SCHEMA, snapshot_every)
 
 
 def _top_table(work_dir: str) -> ChangelogTable:
@@ -60,7 +62,8 @@ def _top_table(work_dir: str) -> ChangelogTable:
 
 def start_keyword_counts(spark: SparkSession, movies_path: str, stop: kw.StopWords, work_dir: str,
                          top_n: int | None = None, max_files_per_trigger: int | None = None,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None,
+                         snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Running (genre, word) counts over a catalogue stream; optionally the top ``top_n``.
 
     The counts are a stateful aggregation in update mode. Each micro-batch
@@ -69,7 +72,7 @@ def start_keyword_counts(spark: SparkSession, movies_path: str, stop: kw.StopWor
     the previous top ``top_n`` that did not change cannot enter it, and the new
     ranking is the top of (previous ranking + changed counts).
     """
-    counts_table = _counts_table(work_dir).create(spark)
+    counts_table = _counts_table(work_dir, snapshot_every).create(spark)
     top_table = _top_table(work_dir).create(spark) if top_n else None
     movies = file_stream(spark, movies_path, MOVIES_SCHEMA, max_files_per_trigger)
     counts = (kw.genre_word_pairs(movies, stop).groupBy("genre", "word")
@@ -100,19 +103,20 @@ def top_keywords_result(spark: SparkSession, work_dir: str) -> DataFrame:
     return _top_table(work_dir).snapshot(spark).select("genre", "rank", "word", "n")
 
 
-def _sums_table(work_dir: str) -> ChangelogTable:
-    return ChangelogTable(f"{work_dir}/sums", ["matrix_id"], _SUMS_SCHEMA)
+def _sums_table(work_dir: str, snapshot_every: int = SNAPSHOT_EVERY) -> ChangelogTable:
+    return ChangelogTable(f"{work_dir}/sums", ["matrix_id"], _SUMS_SCHEMA, snapshot_every)
 
 
 def start_frobenius_norm(spark: SparkSession, lines_path: str, work_dir: str,
                          max_files_per_trigger: int | None = None,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None,
+                         snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Running sums of squares and cell counts per matrix over a matrix-line stream.
 
     A non-numeric field fails the micro-batch, which stops the stream before
     anything of that batch is committed.
     """
-    table = _sums_table(work_dir).create(spark)
+    table = _sums_table(work_dir, snapshot_every).create(spark)
     lines = file_stream(spark, lines_path, MATRIX_LINES_SCHEMA, max_files_per_trigger)
     per_line = mx.parse_matrix_lines(lines).select(
         "matrix_id",

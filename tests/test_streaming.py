@@ -47,10 +47,13 @@ def test_keyword_counts_and_top_survive_restart(spark, odd, scratch):
     source, deliver = staged(spark, movies, scratch)
     work = os.path.join(scratch, "work")
     deliver([0, 1])
-    run(jobs.start_keyword_counts(spark, source, stop, work, top_n=10, max_files_per_trigger=1))
+    run(jobs.start_keyword_counts(spark, source, stop, work, top_n=10, max_files_per_trigger=1,
+                                  snapshot_every=2))
     deliver([2, 3])
-    run(jobs.start_keyword_counts(spark, source, stop, work, top_n=10, max_files_per_trigger=1))
-    run(jobs.start_keyword_counts(spark, source, stop, work, top_n=10))  # nothing new
+    run(jobs.start_keyword_counts(spark, source, stop, work, top_n=10, max_files_per_trigger=1,
+                                  snapshot_every=2))
+    run(jobs.start_keyword_counts(spark, source, stop, work, top_n=10, snapshot_every=2))
+    assert os.path.isdir(os.path.join(work, "counts_snapshots", "batch_id=2"))
     assert rows_of(jobs.keyword_counts_result(spark, work)) == \
         rows_of(keywords.keyword_counts(spark, odd))
     assert rows_of(jobs.top_keywords_result(spark, work)) == \
@@ -64,7 +67,7 @@ def test_frobenius_survives_restart(spark, sf001, scratch):
     deliver([0])
     run(jobs.start_frobenius_norm(spark, source, work))
     deliver([1, 2])
-    run(jobs.start_frobenius_norm(spark, source, work, max_files_per_trigger=1))
+    run(jobs.start_frobenius_norm(spark, source, work, max_files_per_trigger=1, snapshot_every=1))
     got = {r.matrix_id: r.frobenius_norm for r in jobs.frobenius_norm_result(spark, work).collect()}
     want = {r.matrix_id: r.frobenius_norm for r in matrix.frobenius_norm(spark, sf001).collect()}
     assert got.keys() == want.keys()
