@@ -177,8 +177,11 @@ class NeighbourIndex:
         self.nf = len(self.features)
         # Distances are cheap, vectorised arithmetic while every tree level
         # costs a pass over the training rows, so leaves are large by default.
-        # A leaf must hold at least k rows for its upper bound to be finite.
-        self.leaf_size = max(2 * k, int(math.ceil(points_per_cell or max(4 * k, DEFAULT_LEAF_ROWS))))
+        # A leaf needs k rows for its query's first bound to be finite; splits
+        # of nodes above 4k rows leave at least k on each side unless many
+        # values tie at the median (one-decimal measurements), in which case
+        # the query still gets exact neighbours by searching more leaves.
+        self.leaf_size = max(4 * k, int(math.ceil(points_per_cell or DEFAULT_LEAF_ROWS)))
         self.spark = train.sparkSession
         checkpoint_root(self.spark)
         nf, scope = self.nf, self.scope
