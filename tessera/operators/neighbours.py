@@ -219,7 +219,7 @@ class NeighbourIndex:
             splittable = (F.col("_n") > self.leaf_size) & (F.greatest(*[mx - mn for mn, mx in
                                                                        zip(mins, maxs)]) > 0)
             split = stats.where(splittable).select(
-                *scope, "_node", dim.alias("_dim"), value.alias("_val"),
+                *scope, "_node", dim.alias("_dim"), value.alias("_val"), "_n", *mins, *maxs,
                 # When the median equals the minimum, ties go left, so both
                 # children are non-empty.
                 (value <= _pick(mins, dim)).alias("_ties_left"))
@@ -248,9 +248,16 @@ class NeighbourIndex:
         return F.broadcast(self.nodes) if self.n_nodes <= self.BROADCAST_NODES else self.nodes
 
     def _own_leaf(self, queries: DataFrame) -> DataFrame:
-        """Queries with the leaf their point falls into (_node)."""
-        q = [F.col(f"_q{i}") for i in range(self.nf)]
-        located = queries.withColumn("_node", F.lit(1).cast("long"))
+        """Queries with the leaf their point falls into (_node) and a path bound (_ub).
+
+        Every node on the way down that holds at least k rows bounds the k-th
+        distance by the distance to the farthest corner of its box; ``_ub`` is
+        the smallest such bound (null if no node qualifies).
+        """
+        nf, k = self.nf, self.k
+        q = [F.col(f"_q{i}") for i in range(nf)]
+        located = queries.select("*", F.lit(1).cast("long").alias("_node"),
+                                 F.lit(None).cast("double").alias("_ub"))
         for split, broadcastable in self.splits:
             joined = located.join(F.broadcast(split) if broadcastable else split,
                                   [*self.scope, "_node"], "left")
@@ -258,7 +265,11 @@ class NeighbourIndex:
                 .otherwise(_pick(q, F.col("_dim")) >= F.col("_val"))
             child = F.when(F.col("_dim").isNull(), F.col("_node")).otherwise(
                 F.col("_node") * 2 + go_right.cast("long"))
-            located = joined.select(*queries.columns, child.alias("_node"))
+            far = F.sqrt(reduce(lambda a, b: a + b, [
+                F.greatest(F.abs(q[i] - F.col(f"_lo{i}")), F.abs(q[i] - F.col(f"_hi{i}"))) ** 2
+                for i in range(nf)]))
+            bound = F.least(F.col("_ub"), F.when(F.col("_n") >= k, far))
+            located = joined.select(*queries.columns, child.alias("_node"), bound.alias("_ub"))
         return located
 
     def _rank(self, probes: DataFrame) -> DataFrame:
@@ -289,12 +300,15 @@ class NeighbourIndex:
             # A single leaf per scope: every query ranks its scope's rows.
             return self._rank(points.withColumn("_node", F.lit(1).cast("long")))
         points = points.checkpoint()
-        first = self._rank(self._own_leaf(points))
+        located = self._own_leaf(points).checkpoint()
+        first = self._rank(located.drop("_ub"))
         bound = first.groupBy(*qkey).agg(
             F.when(F.count(F.lit(1)) >= k, F.max("distance")).alias("_u"))
-        # Rows tied with the bound must be found too; the margin covers rounding.
-        limit = F.coalesce(F.col("_u") * (1 + 1e-12) + 1e-12, F.lit(float("inf")))
-        frontier = points.join(bound, qkey, "left").select(
+        # The tighter of the own-leaf bound and the path bound; rows tied with
+        # it must be found too, and the margin covers rounding.
+        tightest = F.least(F.col("_u"), F.col("_ub"))
+        limit = F.coalesce(tightest * (1 + 1e-12) + 1e-12, F.lit(float("inf")))
+        frontier = located.join(bound, qkey, "left").select(
             *qkey, *q, limit.alias("_limit"), F.lit(1).cast("long").alias("_node")).checkpoint()
         box = [F.col(f"_lo{i}") for i in range(nf)], [F.col(f"_hi{i}") for i in range(nf)]
         for _ in range(self.depth):
