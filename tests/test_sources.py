@@ -123,3 +123,15 @@ def test_failed_job_writes_nothing(spark, scratch):
     with pytest.raises((PySparkException, Py4JJavaError)):
         jobs.reverse_graph_job(spark, src, out)
     assert not glob.glob(os.path.join(out, "part-*"))
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    out = os.path.join(scratch, "norm")
+    jobs.main(["frobenius", "--matrix-lines", os.path.join(sf001, "matrix_lines.parquet"),
+               "--out", out])
+    lines = _lines(out)
+    from tessera.plans import matrix
+    assert len(lines) == matrix.frobenius_norm(spark, sf001).count()
+    for line in lines:
+        key, value = line.split("\t")
+        assert isinstance(json.loads(key), int)
