@@ -167,3 +167,12 @@ def test_tree_prunes_candidates(spark):
     assert index.depth >= 4
     # A query searches a small share of all leaves.
     assert index.searched_leaves < 0.1 * index.n_queries * leaves
+
+
+def test_merge_ranked_candidates_keeps_duplicates(spark):
+    schema = "query_id bigint, train_id bigint, train_species string, distance double"
+    a = spark.createDataFrame([(1, 10, "x", 0.5), (1, 11, "y", 0.2), (2, 10, "x", 0.1)], schema)
+    b = spark.createDataFrame([(1, 10, "x", 0.5), (1, 12, "z", 0.3)], schema)
+    ranked = nb.merge_ranked_candidates([a, b], 3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.train_id) for r in ranked] == \
+        [(1, 1, 11), (1, 2, 12), (1, 3, 10), (2, 1, 10)]
