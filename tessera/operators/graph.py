@@ -113,6 +113,16 @@ def in_degree(edges: DataFrame) -> DataFrame:
         F.sum("links").alias("in_links"), F.count(F.lit(1)).alias("distinct_sources"))
 
 
+def out_degree(edges: DataFrame) -> DataFrame:
+    """Links out of each page and distinct pages it links to: page, out_links, distinct_targets.
+
+    Counted per (page, target) first, then summed per page, as in ``in_degree``.
+    """
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+    return pairs.groupBy(F.col("src").alias("page")).agg(
+        F.sum("links").alias("out_links"), F.count(F.lit(1)).alias("distinct_targets"))
+
+
 def in_link_counts(edges: DataFrame) -> DataFrame:
     """Links into each page: page, in_links."""
     return edges.groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("in_links"))

@@ -175,6 +175,12 @@ def keyword_counts(movies: DataFrame, stop: StopWords) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def genre_word_totals(counts: DataFrame) -> DataFrame:
+    """Per genre: word occurrences (the total behind every count) and distinct words."""
+    return counts.groupBy("genre").agg(F.sum("n").alias("occurrences"),
+                                       F.count(F.lit(1)).alias("distinct_words"))
+
+
 def top_keywords(counts: DataFrame, n: int = TOP_WORDS) -> DataFrame:
     """The ``n`` most frequent words per genre: genre, rank, word, n.
 

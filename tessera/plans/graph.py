@@ -52,6 +52,10 @@ def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.in_degree(_links(spark, tables_dir))
 
 
+def out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gr.out_degree(_links(spark, tables_dir))
+
+
 def top_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.top_linked_pages(_links(spark, tables_dir))
 
@@ -92,6 +96,12 @@ IN_DEGREE_SQL = (
     + ") GROUP BY dst"
 )
 
+OUT_DEGREE_SQL = (
+    "SELECT src AS page, CAST(count(*) AS BIGINT) AS out_links, "
+    "CAST(count(DISTINCT dst) AS BIGINT) AS distinct_targets FROM (" + _LINKS_SQL
+    + ") GROUP BY src"
+)
+
 TOP_LINKED_PAGES_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY in_links DESC, page) AS INTEGER) AS rank, "
     "page, in_links FROM (SELECT dst AS page, CAST(count(*) AS BIGINT) AS in_links FROM ("

@@ -68,6 +68,10 @@ def keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kw.keyword_counts(*_catalogue(spark, tables_dir))
 
 
+def genre_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kw.genre_word_totals(keyword_counts(spark, tables_dir))
+
+
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kw.top_keywords(keyword_counts(spark, tables_dir))
 
@@ -140,6 +144,11 @@ KEYWORD_COUNTS_SQL = (
     + ") GROUP BY genre, word"
 )
 
+GENRE_WORD_TOTALS_SQL = (
+    "SELECT genre, CAST(sum(n) AS BIGINT) AS occurrences, CAST(count(*) AS BIGINT) "
+    "AS distinct_words FROM (" + KEYWORD_COUNTS_SQL + ") GROUP BY genre"
+)
+
 TOP_KEYWORDS_SQL = (
     "SELECT genre, CAST(rank AS INTEGER) AS rank, word, n FROM ("
     "SELECT genre, word, n, row_number() OVER (PARTITION BY genre ORDER BY n DESC, "

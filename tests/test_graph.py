@@ -51,7 +51,7 @@ def test_largest_ids_fit(spark):
 
 QUERIES = ["skip_comment_lines", "check_link_lines", "parse_link_lines", "reverse_graph",
            "adjacency_round_trip", "out_link_lists", "in_link_lists", "in_degree",
-           "top_linked_pages"]
+           "out_degree", "top_linked_pages"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -73,7 +73,8 @@ def test_fallback_matches_literal(spark, sf001, limit):
 
 QUERIES = ["stop_word_union", "drop_uncategorised", "explode_genres", "lowercase_titles",
            "strip_digits", "strip_roman_numerals", "drop_stop_words", "strip_punctuation",
-           "clean_titles", "title_tokens", "genre_word_pairs", "keyword_counts", "top_keywords"]
+           "clean_titles", "title_tokens", "genre_word_pairs", "keyword_counts", "top_keywords",
+           "genre_word_totals"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
