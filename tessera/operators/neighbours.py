@@ -272,10 +272,11 @@ class NeighbourIndex:
             located = joined.select(*queries.columns, child.alias("_node"), bound.alias("_ub"))
         return located
 
-    def _rank(self, probes: DataFrame) -> DataFrame:
+    def _rank(self, probes: DataFrame, broadcast_rows: bool = False) -> DataFrame:
         """Rank the training rows of each probed (query, node) pair; keep k per query."""
         nf, qkey = self.nf, self.scope + ["query_id"]
-        pairs = probes.join(self.rows, [*self.scope, "_node"])
+        rows = F.broadcast(self.rows) if broadcast_rows else self.rows
+        pairs = probes.join(rows, [*self.scope, "_node"])
         scored = pairs.select(*qkey, "train_id", "train_species",
                               _distance([F.col(f"_q{i}") for i in range(nf)],
                                         [F.col(f"_t{i}") for i in range(nf)]).alias("distance"))
@@ -297,8 +298,12 @@ class NeighbourIndex:
         q = [F.col(f"_q{i}") for i in range(nf)]
         points = queries.select(*qkey, *[F.col(c).alias(f"_q{i}") for i, c in enumerate(self.features)])
         if self.depth == 0:
-            # A single leaf per scope: every query ranks its scope's rows.
-            return self._rank(points.withColumn("_node", F.lit(1).cast("long")))
+            # A single leaf per scope: every query ranks its scope's rows. The
+            # constructor checked that no scope holds more than ``leaf_size``
+            # rows, so without scopes the training side is a proven-small
+            # broadcast (a bounded nested-loop join over one leaf).
+            probes = points.withColumn("_node", F.lit(1).cast("long"))
+            return self._rank(probes, broadcast_rows=not scope)
         points = points.checkpoint()
         located = self._own_leaf(points).checkpoint()
         first = self._rank(located.drop("_ub"))
