@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -109,6 +110,13 @@ def _cut(text: str) -> list[str]:
     return [unit[1:] for unit in UNIT.findall(MARK + text.replace(" ", MARK))] if text else []
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(model: bytes) -> tuple[MergeVocabulary, tx.Memory]:
+    """One vocabulary per Python process, so that a worker's next tasks know the units of earlier ones."""
+    vocabulary = MergeVocabulary(model)
+    return vocabulary, tx.Memory(vocabulary.encode_units)
+
+
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """One row per document: doc_id, ids (an array of integers) and the text decoded from them.
 
@@ -121,8 +129,7 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = MergeVocabulary(model)
-        remembered = tx.Memory(vocabulary.encode_units)
+        vocabulary, remembered = _vocabulary(model)
         for part in tx.chunks(batches):
             units, chosen, bounds = tx.split_words(part["text"], f"  |^ | $|{MARK}", _cut)
             ids, counts = tx.gather(remembered(units), np.int32, chosen)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import personal, pieces, quality, secrets, tokens
+from tessera.llm import decontamination, lines, passages, personal, pieces, quality, secrets, simhash, suffixes, tokens
 from tessera.llm.spans import count_of, listing
 from tessera.session import fresh_work_dir
 
@@ -60,3 +60,36 @@ def piece_encoding(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document occurs verbatim in which benchmark items."""
+    found = decontamination.find_contamination(_read(spark, tables, "documents"), _read(spark, tables, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "longest")
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal digits and its group of near-duplicates."""
+    return simhash.group_near_duplicates(_read(spark, tables, "documents"), shingle_words=4, distance=4).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_words(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document lie in repeated passages, and a digest of the others."""
+    return passages.remove_repeated_passages(_read(spark, tables, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """How many bytes of every document repeat earlier ones, and a digest of the others."""
+    return suffixes.remove_repeated_bytes(_read(spark, tables, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines of every document repeat earlier chunks of lines, and a digest of the others."""
+    return lines.remove_repeated_lines(_read(spark, tables, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

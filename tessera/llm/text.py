@@ -21,7 +21,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SYMBOL_VALUES = np.random.default_rng(7).integers(1, 2**63, 257, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = SYMBOL_VALUES[1:]
 
 # Words between ASCII white space, and words of letters, digits and non-ASCII characters.
 SPACED = np.ones(256, dtype=bool)
@@ -69,13 +70,13 @@ def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash's base and of its inverse modulo 2**64."""
     out = []
     for base in (_BASE, _BASE_INVERSE):
-        powers = np.full(1 << bits, base)
-        powers[0] = 1
-        out.append(np.cumprod(powers, out=powers))
+        values = np.full(1 << bits, base)
+        values[0] = 1
+        out.append(np.cumprod(values, out=values))
     return out[0], out[1]
 
 
@@ -103,9 +104,9 @@ class Words:
         return len(self.start)
 
     def _hashes(self, data: np.ndarray) -> np.ndarray:
-        powers, inverse = _powers(len(data).bit_length())
+        multipliers, inverse = powers(len(data).bit_length())
         total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * powers[:len(data)], out=total[1:])
+        np.cumsum(BYTE_VALUES[data] * multipliers[:len(data)], out=total[1:])
         return mix((total[self.end] - total[self.start]) * inverse[self.start],
                    (self.end - self.start).astype(np.uint64))
 

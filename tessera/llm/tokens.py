@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from tokenizers import Tokenizer
 from tessera.llm import text as tx
 
 CHUNK_BITS = 8
+BLOCK_BYTES = 3 << 20
+WORDS_AT_ONCE = 500
+SPACE = "Ġ"  # how byte-level vocabularies write a space
 RANK_STEP = 512
 LEVELS = "levels array<struct<chunks:binary,more:binary,ranks:binary>>"
 BLOCKS = f"shard int, block int, doc_ids array<long>, ends array<long>, {LEVELS}"
@@ -84,6 +88,41 @@ def _cut(text: str) -> list[str]:
     return [*parts, text[start:]] if text else []
 
 
+class WordEncoder:
+    """Encodes words with the tokenizers library, many at a time, and remembers recent ones."""
+
+    def __init__(self, model: str):
+        self.library = Tokenizer.from_str(model)
+        self.library.encode_special_tokens = True
+        pieces = sorted((i, piece) for piece, i in self.library.get_vocab().items())
+        self.opens_word = np.zeros(pieces[-1][0] + 1, dtype=bool)
+        self.opens_word[[i for i, piece in pieces if piece.startswith(SPACE)]] = True
+        self.remembered = tx.Memory(self._encode, 300_000)
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        encode = lambda texts: [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        spaced = [word for word in words if word[0] == " " and " " not in word[1:]]
+        found = {}
+        for at in range(0, len(spaced), WORDS_AT_ONCE):
+            # Joined words are split again where a token begins with a space.
+            group = spaced[at:at + WORDS_AT_ONCE]
+            ids = np.array(encode(["".join(group)])[0], np.uint32)
+            starts = np.flatnonzero(self.opens_word[ids])
+            if len(starts) == len(group):
+                ends = (4 * np.append(starts[1:], len(ids))).tolist()
+                data = ids.tobytes()
+                found.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        rest = [word for word in words if word not in found]
+        found.update(zip(rest, [np.array(ids, np.uint32).tobytes() for ids in encode(rest)]))
+        return [found[word] for word in words]
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> WordEncoder:
+    """One encoder per Python process, so that a worker's next tasks know the words of earlier ones."""
+    return WordEncoder(model)
+
+
 def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:
     """Encode every whole text, append ``end_id`` to each and write all ids to a new folder.
 
@@ -96,12 +135,8 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, fo
         model = file.read()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(model)
-        tokenizer.encode_special_tokens = True
-        remembered = tx.Memory(lambda units: [
-            np.array(e.ids, np.uint32).tobytes()
-            for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)])
-        for block, part in enumerate(tx.chunks(batches)):
+        remembered = _encoder(model).remembered
+        for block, part in enumerate(tx.chunks(batches, size=BLOCK_BYTES)):
             words, chosen, bounds = tx.split_words(part["text"], UNSAFE, _cut)
             # A text's first part has no space before it, all others have one.
             filled = np.flatnonzero(np.diff(bounds))
