@@ -80,7 +80,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     nor changed. All columns are kept, whatever their names.
     """
     plain = documents.toDF(*(c if c in ("doc_id", "text") else f"other_{i}" for i, c in enumerate(documents.columns)))
-    found = _repeated_chunks(plain.select(F.col("doc_id").cast("long"), "text"))
+    found = _repeated_chunks(plain.select("doc_id", "text"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.chunks(batches):

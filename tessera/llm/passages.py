@@ -61,7 +61,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = WINDOW) -> DataF
     document and must have the same text; rows without a doc_id are neither compared nor
     changed. Other columns are not read.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    documents = documents.select("doc_id", "text")
     found = repeated_windows(documents, Windows(_words, width, ANCHOR), _open_edges(width), keep_first=False)
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,9 +47,16 @@ class Windows:
 
 
 def attach(documents: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
-    """The documents with their rows of ``places`` as an array column ``places``, null without any."""
+    """The documents with their rows of ``places`` as an array column ``places``, null without any.
+
+    All calls shuffle the documents in the same way, rows without a doc_id apart, so that
+    one query moves the texts once however often it attaches something to them.
+    """
     own = places.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct(*columns)).alias("places"))
-    return documents.join(own.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    joined = (documents.where("doc_id IS NOT NULL")
+              .join(own.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left").drop("_id"))
+    nothing = F.lit(None).cast(joined.schema["places"].dataType)
+    return joined.union(documents.where("doc_id IS NULL").withColumn("places", nothing))
 
 
 def _paths(documents: DataFrame, windows: Windows) -> DataFrame:

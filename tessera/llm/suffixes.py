@@ -225,7 +225,7 @@ def remove_repeated_bytes(documents: DataFrame, width: int = WINDOW) -> DataFram
     same text; rows without a doc_id are neither compared nor changed. Other columns are
     not read.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    documents = documents.select("doc_id", "text")
     found = repeated_windows(documents, Windows(_bytes, width, ANCHOR), _sort_paths(width), keep_first=True)
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
