@@ -59,10 +59,9 @@ def parse_link_lines(lines: DataFrame) -> DataFrame:
                                    F.lit(" line "), F.col("line_no").cast("string"),
                                    F.lit(": '"), F.col("line"), F.lit("'")))
     ok = _well_formed()
-    return _fields(lines).select(
-        *LINE_KEYS,
-        F.when(ok, F.col("_from").cast("bigint")).otherwise(error).alias("src"),
-        F.when(ok, F.col("_to").cast("bigint")).otherwise(error).alias("dst"))
+    # A filter, unlike a column, is evaluated whatever the caller reads.
+    return _fields(lines).where(F.when(ok, F.lit(True)).otherwise(error)).select(
+        *LINE_KEYS, F.col("_from").cast("bigint").alias("src"), F.col("_to").cast("bigint").alias("dst"))
 
 
 def links(lines: DataFrame) -> DataFrame:

@@ -88,23 +88,22 @@ def strip_punctuation(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", text.strip_punctuation(F.col("title")).alias("text"))
 
 
-def _rejoin_without_stop_words(df: DataFrame, key_cols: Sequence[str], source: Column,
-                               stop: StopWords) -> DataFrame:
+def _rejoin_without_stop_words(movies: DataFrame, source: Column, stop: StopWords) -> DataFrame:
     """Join-based stop-word removal for a lexicon too large to ship as a literal.
 
-    Tokens are exploded with their positions, flagged by a join against the
-    lexicon table, and put back together per row key in position order.
+    Every distinct title is split into tokens, flagged by a join against the lexicon
+    table and put back together in position order, then joined to the rows that have it.
     """
-    exploded = df.select(*key_cols, source.alias("_src"),
-                         F.posexplode_outer(text.tokens(source)).alias("_pos", "_tok"))
+    exploded = (movies.select("title").where("title IS NOT NULL").distinct()
+                .select("title", F.posexplode_outer(text.tokens(source)).alias("_pos", "_tok")))
     lexicon = stop.table.select(F.col("word").alias("_tok"), F.lit(True).alias("_stop"))
     flagged = exploded.join(lexicon, "_tok", "left")
     kept = F.when(F.col("_tok").isNotNull() & F.col("_stop").isNull(),
                   F.struct(F.col("_pos"), F.col("_tok")))
-    grouped = flagged.groupBy(*key_cols).agg(F.first("_src").alias("_src"),
-                                             F.array_sort(F.collect_list(kept)).alias("_kept"))
+    grouped = flagged.groupBy("title").agg(F.array_sort(F.collect_list(kept)).alias("_kept"))
     joined = F.array_join(F.transform("_kept", lambda e: e["_tok"]), " ")
-    return grouped.select(*key_cols, F.when(F.col("_src").isNotNull(), joined).alias("text"))
+    return (movies.select("movie_id", "title").join(grouped.select("title", joined.alias("text")), "title", "left")
+            .select("movie_id", "text"))
 
 
 def drop_stop_words(movies: DataFrame, stop: StopWords) -> DataFrame:
@@ -112,7 +111,7 @@ def drop_stop_words(movies: DataFrame, stop: StopWords) -> DataFrame:
     lowered = text.lowercase(F.col("title"))
     if stop.is_literal:
         return movies.select("movie_id", text.drop_stop_words(lowered, stop.words).alias("text"))
-    return _rejoin_without_stop_words(movies, ["movie_id"], lowered, stop)
+    return _rejoin_without_stop_words(movies, lowered, stop)
 
 
 def clean_titles(movies: DataFrame, stop: StopWords) -> DataFrame:
@@ -120,8 +119,7 @@ def clean_titles(movies: DataFrame, stop: StopWords) -> DataFrame:
     if stop.is_literal:
         return movies.select("movie_id",
                              text.clean_text(F.col("title"), stop.words).alias("clean_title"))
-    rejoined = _rejoin_without_stop_words(movies, ["movie_id"],
-                                          text.pre_stop_words(F.col("title")), stop)
+    rejoined = _rejoin_without_stop_words(movies, text.pre_stop_words(F.col("title")), stop)
     return rejoined.select("movie_id", text.strip_punctuation(F.col("text")).alias("clean_title"))
 
 
@@ -133,18 +131,21 @@ def _word_occurrences(movies: DataFrame, stop: StopWords, keep: Sequence[str],
         if with_pos:
             return movies.select(*keep, F.posexplode(words).alias("pos", "word"))
         return movies.select(*keep, F.explode(words).alias("word"))
-    exploded = movies.select(*keep, F.posexplode(text.tokens(text.pre_stop_words(F.col("title"))))
+    # Positions are counted once per distinct title, so rows that share an id stay apart.
+    source, keep_tokens = (movies.select("title").distinct(), ["title"]) if with_pos else (movies, keep)
+    exploded = source.select(*keep_tokens, F.posexplode(text.tokens(text.pre_stop_words(F.col("title"))))
                              .alias("_pos", "_tok"))
     # A left join and a null test rather than an anti join: it also runs
     # between a stream and the static lexicon table.
     lexicon = stop.table.select(F.col("word").alias("_tok"), F.lit(True).alias("_stop"))
     kept = exploded.join(lexicon, "_tok", "left").where(F.col("_stop").isNull())
-    words = kept.select(*keep, "_pos", text.strip_punctuation(F.col("_tok")).alias("word"))
+    words = kept.select(*keep_tokens, "_pos", text.strip_punctuation(F.col("_tok")).alias("word"))
     words = words.where(F.col("word") != "")
     if not with_pos:
         return words.drop("_pos")
-    order = Window.partitionBy(*keep).orderBy("_pos")
-    return words.select(*keep, (F.row_number().over(order) - 1).alias("pos"), "word")
+    order = Window.partitionBy("title").orderBy("_pos")
+    ordered = words.select("title", (F.row_number().over(order) - 1).alias("pos"), "word")
+    return movies.join(ordered, "title").select(*keep, "pos", "word")
 
 
 def title_tokens(movies: DataFrame, stop: StopWords) -> DataFrame:
@@ -210,10 +211,17 @@ def approx_top_keywords(pairs: DataFrame, n: int = TOP_WORDS,
     merged per genre, so no exact (genre, word) table is built or shuffled.
     With ``items_tracked`` = 10000 the sketch's error bound is about 3.5/16384
     of a genre's word occurrences, inside one thousandth of them.
+
+    The sketch only returns words that stand out from that bound. Genres for which it
+    returns fewer than ``n`` words are filled up with others by their exact counts.
     """
     sketch = F.expr(f"approx_top_k(word, {int(n)}, {int(items_tracked)})")
     tops = pairs.groupBy("genre").agg(sketch.alias("top"))
-    exploded = tops.select("genre", F.posexplode("top").alias("pos", "entry"))
-    return exploded.select("genre", (F.col("pos") + 1).cast("int").alias("rank"),
-                           F.col("entry.item").alias("word"),
-                           F.col("entry.count").cast("bigint").alias("n_estimate"))
+    found = tops.select("genre", F.inline("top")).select(
+        "genre", F.col("item").alias("word"), F.col("count").cast("bigint").alias("n_estimate"))
+    short = tops.where(F.size("top") < n).select("genre")
+    others = (pairs.join(short, "genre", "left_semi").groupBy("genre", "word")
+              .agg(F.count(F.lit(1)).alias("n_estimate")).join(found, ["genre", "word"], "left_anti"))
+    ranked = top_n_per_group(found.unionByName(others), ["genre"],
+                             [F.col("n_estimate").desc(), F.col("word").asc()], n)
+    return ranked.select("genre", F.col("rank").cast("int"), "word", "n_estimate")

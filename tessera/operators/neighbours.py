@@ -195,7 +195,11 @@ class NeighbourIndex:
         copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
         rows = copies.select(*rows.columns, F.explode(
             F.array_repeat(F.lit(True), F.least(F.col("_copies"), F.lit(k)).cast("int"))).alias("_c"))
-        rows = rows.drop("_c").withColumn("_node", F.lit(1).cast("long"))
+        # Rows on one point are equally far from any query and rank by id, so the
+        # k least ids are enough, and a frequent point never fills a leaf.
+        point = Window.partitionBy(*scope, *t).orderBy("train_id")
+        rows = (rows.drop("_c").withColumn("_at", F.row_number().over(point)).where(F.col("_at") <= k)
+                .drop("_at").withColumn("_node", F.lit(1).cast("long")))
         self.splits: list[tuple[DataFrame, bool]] = []
         self._empty_schema = _neighbour_schema(train, scope)
         largest = train.agg(F.max("_n_train")).first()[0]

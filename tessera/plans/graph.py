@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.text import TOKEN_PATTERN
 from tessera.operators import graph as gr
-from tessera.sources.tables import read_table
+from tessera.plans.jobs import reverse_graph_job
+from tessera.session import fresh_work_dir
+from tessera.sources.tables import read_table, table_path
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,8 +32,8 @@ def parse_link_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reverse_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every link flipped: src = TO, dst = FROM; a scan and a projection."""
-    return gr.reverse_edges(_links(spark, tables_dir))
+    """The whole job: its result is written as key-value lines to a new work folder, and returned."""
+    return reverse_graph_job(spark, table_path(tables_dir, "link_lines"), fresh_work_dir(spark, "reverse-graph"))
 
 
 def out_link_lists(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,26 +43,30 @@ def top_keywords_job(spark: SparkSession, movies_path: str, stop_words_path: str
     movies = (read_catalogue_csv(spark, movies_path) if movies_csv
               else spark.read.schema(MOVIES_SCHEMA).parquet(movies_path))
     stop = kw.load_stop_words(spark.read.schema(STOP_WORDS_SCHEMA).parquet(stop_words_path))
-    ranked = kw.top_keywords(kw.keyword_counts(movies, stop), n).persist()
+    ranked = kw.top_keywords(kw.keyword_counts(movies, stop), n)
     sinks.write_lines(kw.keyword_result_lines(kw.top_keywords_lists(ranked)), out)
-    return ranked
+    written = sinks.read_key_value_lines(spark, out, "string", "array<array<string>>")
+    return (written.select(F.col("key").alias("genre"), F.posexplode("value").alias("pos", "pair"))
+            .select("genre", (F.col("pos") + 1).alias("rank"), F.col("pair")[0].alias("word"),
+                    F.col("pair")[1].cast("bigint").alias("n")))
 
 
 def knn_job(spark: SparkSession, specimens_path: str, out: str, k: int = nb.DEFAULT_K,
             by_lot: bool = False) -> DataFrame:
     """The nearest-neighbour job: ``specimen_id<TAB>"species"`` per unlabelled specimen."""
     specimens = spark.read.schema(SPECIMENS_SCHEMA).parquet(specimens_path)
-    predictions = nb.classify(specimens, k, ["lot"] if by_lot else ()).persist()
+    predictions = nb.classify(specimens, k, ["lot"] if by_lot else ())
     sinks.write_key_value_lines(predictions, F.col(nb.ID), F.col("species"), out)
-    return predictions
+    written = sinks.read_key_value_lines(spark, out, "bigint", "string")
+    return written.toDF(nb.ID, "species")
 
 
 def frobenius_job(spark: SparkSession, matrix_lines_path: str, out: str) -> DataFrame:
     """The matrix-norm job: ``matrix_id<TAB>norm`` per matrix with at least one cell."""
     lines = spark.read.schema(MATRIX_LINES_SCHEMA).parquet(matrix_lines_path)
-    norms = mx.frobenius_norm(lines).persist()
+    norms = mx.frobenius_norm(lines)
     sinks.write_key_value_lines(norms, F.col("matrix_id"), F.col("frobenius_norm"), out)
-    return norms
+    return sinks.read_key_value_lines(spark, out, "bigint", "double").toDF("matrix_id", "frobenius_norm")
 
 
 def reverse_graph_job(spark: SparkSession, link_lines_path: str, out: str) -> DataFrame:

@@ -8,10 +8,14 @@ over views named after the tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.text import NUMERAL, TOKEN_PATTERN
 from tessera.operators import keywords as kw
-from tessera.sources.tables import read_table
+from tessera.plans.jobs import top_keywords_job
+from tessera.session import fresh_work_dir
+from tessera.sources.sinks import write_lines
+from tessera.sources.tables import read_table, table_path
 
 
 def _catalogue(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, kw.StopWords]:
@@ -73,7 +77,9 @@ def genre_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kw.top_keywords(keyword_counts(spark, tables_dir))
+    """The keyword job's ranking, also written as key-value lines to a new work folder."""
+    return top_keywords_job(spark, table_path(tables_dir, "movies"), table_path(tables_dir, "stop_words"),
+                            fresh_work_dir(spark, "top-keywords"))
 
 
 def top_keywords_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +87,13 @@ def top_keywords_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kw.keyword_result_lines(top_keywords_lists(spark, tables_dir))
+    """The keyword job's text output, read back from the folder it was written to."""
+    out = fresh_work_dir(spark, "keyword-lines")
+    ranked = kw.top_keywords(keyword_counts(spark, tables_dir))
+    write_lines(kw.keyword_result_lines(kw.top_keywords_lists(ranked)), out)
+    return spark.read.text(out).select(
+        F.from_json(F.concat(F.lit("["), F.split("value", "\t", 2)[0], F.lit("]")), "array<string>")[0].alias("genre"),
+        F.col("value").alias("line"))
 
 
 def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,12 +51,19 @@ _READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
+    "columnPruning": "false",
+    "enforceSchema": "false",
     "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
+def _checked(records: DataFrame) -> DataFrame:
+    """The records with a filter that reads every column, so that no malformed one is skipped."""
+    return records.where(F.xxhash64(*records.columns) >= F.lit(-2**63))
+
+
 def write_catalogue_csv(movies: DataFrame, path: str, mode: str = "error") -> None:
     """Write movie_id, title, genres as header CSV files into folder ``path``."""
     (movies.select("movie_id", "title", "genres").write.mode(mode)
@@ -65,7 +72,7 @@ def write_catalogue_csv(movies: DataFrame, path: str, mode: str = "error") -> No
 
 def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of catalogue CSV files with the catalogue schema."""
-    return spark.read.schema(MOVIES_SCHEMA).options(**_READ_OPTIONS).csv(path)
+    return _checked(spark.read.schema(MOVIES_SCHEMA).options(**_READ_OPTIONS).csv(path))
 
 
 def write_specimens_csv_by_lot(specimens: DataFrame, path: str, mode: str = "error") -> None:
@@ -88,7 +95,7 @@ def read_specimen_csv(spark: SparkSession, path: str) -> DataFrame:
     fails the read.
     """
     options = {**_READ_OPTIONS, "multiLine": "false", "nullValue": ""}
-    raw = spark.read.schema(SPECIMEN_CSV_SCHEMA).options(**options).csv(path)
+    raw = _checked(spark.read.schema(SPECIMEN_CSV_SCHEMA).options(**options).csv(path))
     return raw.select(*[F.col(c).alias(t) for c, t in
                         zip(SPECIMEN_CSV_COLUMNS[:1], SPECIMEN_TABLE_COLUMNS[:1])], "lot",
                       *[F.col(c).alias(t) for c, t in

@@ -7,7 +7,7 @@ parses both halves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,13 @@ def write_lines(lines: DataFrame, path: str, line_col: str = "line", mode: str =
     lines.select(line_col).write.mode(mode).text(path)
 
 
+def read_key_value_lines(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """Columns key and value of the lines in folder ``path``, with these SQL types."""
+    parsed = lambda part, kind: F.from_json(F.concat(F.lit("["), part, F.lit("]")), f"array<{kind}>")[0]
+    halves = F.split("value", "\t", 2)
+    return spark.read.text(path).select(parsed(halves[0], key).alias("key"), parsed(halves[1], value).alias("value"))
+
+
 def write_key_value_lines(df: DataFrame, key: Column, value: Column, path: str,
                           mode: str = "error") -> None:
     """Write ``key<TAB>value`` JSON lines into folder ``path``."""

@@ -175,18 +175,19 @@ def start_knn_classify(spark: SparkSession, specimens_path: str, train: DataFram
     table = _predictions_table(work_dir).create(spark)
     labelled = nb.require_valid_features(train.where(F.col(nb.LABEL).isNotNull()))
     stats_row = nb.scaling_stats(labelled).first()
-    if stats_row is None:
-        raise ValueError("the labelled set is empty")
-    stats = spark.createDataFrame([stats_row])
-    train_s = nb.min_max_scale(labelled, stats, keep=[F.col(nb.ID).alias("train_id"),
-                                                      F.col(nb.LABEL).alias("train_species")])
-    index = nb.NeighbourIndex(train_s, k)
+    if stats_row is not None:
+        stats = spark.createDataFrame([stats_row])
+        train_s = nb.min_max_scale(labelled, stats, keep=[F.col(nb.ID).alias("train_id"),
+                                                          F.col(nb.LABEL).alias("train_species")])
+        index = nb.NeighbourIndex(train_s, k)
 
     specimens = file_stream(spark, specimens_path, SPECIMENS_SCHEMA, max_files_per_trigger)
     queries = (nb.require_valid_features(specimens.where(F.col(nb.LABEL).isNull()))
                .dropDuplicates([nb.ID]))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if stats_row is None:
+            return  # without labelled rows there is nothing to predict
         scaled = nb.min_max_scale(batch, stats, keep=[F.col(nb.ID).alias("query_id")])
         nearest = nb.rank_found(index.search(scaled), k)
         votes = nb.majority_vote(nearest).select(F.col("query_id").alias(nb.ID), "species")
