@@ -27,11 +27,6 @@ def is_decimal_field(field: Column) -> Column:
     return field.rlike(_whole(DECIMAL_FIELD))
 
 
-def is_integer_field(field: Column) -> Column:
-    """Optional sign and ASCII digits whose value fits a signed 64-bit integer."""
-    return field.rlike(_whole(INTEGER_FIELD)) & field.try_cast("bigint").isNotNull()
-
-
 def decimal_value(field: Column) -> Column:
     """The double a valid decimal field denotes; NaN and infinities by name."""
     lowered = F.lower(F.regexp_replace(field, "^[+]", ""))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import INTEGER_FIELD
 from tessera.functions.text import WHITESPACE_CLASS
+from tessera.session import fresh_work_dir
 
 LINE_KEYS = ["crawl_file", "line_no"]
 
@@ -85,6 +86,69 @@ def in_link_lists(edges: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("src")).alias("srcs")))
 
 
+def in_link_chunks(edges: DataFrame, size: int = 10_000) -> DataFrame:
+    """The in-link lists cut into chunks of ``size`` sources: page, chunk (from 0), srcs.
+
+    No task ever holds all links of a page. Links are counted per (page, source) and dealt
+    to tasks by ranges of both; each range then numbers its own links, from where the ranges
+    before it end. The ranges are written to the shared checkpoint folder, so that they stay
+    the same if an executor is lost.
+    """
+    spark = edges.sparkSession
+    folder = fresh_work_dir(spark, "in-links")
+    (edges.groupBy(F.col("dst").alias("page"), "src").agg(F.count(F.lit(1)).alias("n"))
+     .repartitionByRange("page", "src").withColumn("part", F.spark_partition_id()).write.parquet(folder))
+    counted = spark.read.parquet(folder)
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    running = lambda *keys, by: F.coalesce(F.sum("n").over(before(*keys).orderBy(by)), F.lit(0))
+    ranges = (counted.groupBy("page", "part").agg(F.sum("n").alias("n"))
+              .select("page", "part", running("page", by="part").alias("offset")))
+    first = F.col("offset") + F.col("within")
+    last = first + F.col("n") - 1
+    spread = (counted.withColumn("within", running("page", "part", by="src")).join(ranges, ["page", "part"])
+              .select("page", "src", first.alias("first"), last.alias("last"),
+                      F.explode(F.sequence(F.floor(first / size), F.floor(last / size))).alias("chunk")))
+    copies = (F.least("last", (F.col("chunk") + 1) * size - 1) - F.greatest("first", F.col("chunk") * size) + 1)
+    lists = spread.groupBy("page", "chunk").agg(
+        F.sort_array(F.collect_list(F.struct("src", copies.cast("int").alias("copies")))).alias("pairs"))
+    return lists.select("page", "chunk", F.flatten(
+        F.transform("pairs", lambda p: F.array_repeat(p["src"], p["copies"]))).alias("srcs"))
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
+    """The PageRank of every page: page, rank. Ranks sum to 1.
+
+    Links count as often as they occur; the rank of pages without links goes to all pages
+    alike. Turns end when no rank changes by more than ``tolerance`` of itself. Each turn is
+    written to the shared checkpoint folder, so a lost executor repeats one turn at most.
+    """
+    spark = edges.sparkSession
+    folder = fresh_work_dir(spark, "page-rank")
+    counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    totals = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    (counted.join(totals, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("share"))
+     .write.parquet(f"{folder}/shares"))
+    shares = spark.read.parquet(f"{folder}/shares")
+    pages = (shares.select(F.col("src").alias("page"), F.lit(True).alias("linking"))
+             .union(shares.select("dst", F.lit(False))).groupBy("page").agg(F.max("linking").alias("linking")))
+    pages.write.parquet(f"{folder}/pages")
+    pages = spark.read.parquet(f"{folder}/pages")
+    m = pages.count()
+    ranks, turn, change = pages.withColumn("rank", F.lit(1.0 / max(m, 1))), 0, 1.0
+    idle = ranks.where("NOT linking").agg(F.sum("rank")).first()[0] or 0.0
+    while m and change > tolerance:
+        received = (shares.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
+                    .groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("share")).alias("received")))
+        rank = ((1 - damping) / m + damping * (F.coalesce("received", F.lit(0.0)) + idle / m))
+        (ranks.withColumnRenamed("rank", "old").join(received, "page", "left")
+         .select("page", "linking", "old", rank.alias("rank")).write.parquet(f"{folder}/{turn}"))
+        ranks, turn = spark.read.schema("page long, linking boolean, old double, rank double").parquet(f"{folder}/{turn}"), turn + 1
+        change, idle = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+                                 F.coalesce(F.sum(F.when(~F.col("linking"), F.col("rank"))), F.lit(0.0))).first()
+        ranks = ranks.drop("old")
+    return ranks.select("page", "rank")
+
+
 def partial_out_link_lists(edges_with_origin: DataFrame) -> DataFrame:
     """Adjacency lists per source page within each crawl file: crawl_file, src, dsts.
 

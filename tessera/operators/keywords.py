@@ -154,15 +154,18 @@ def title_tokens(movies: DataFrame, stop: StopWords) -> DataFrame:
     return occurrences.select("movie_id", F.col("pos").cast("int"), F.col("word").alias("token"))
 
 
-def genre_word_pairs(movies: DataFrame, stop: StopWords) -> DataFrame:
-    """Every (genre piece, word occurrence) pairing within a row: movie_id, genre, word.
+def word_occurrences(movies: DataFrame, stop: StopWords, keep: Sequence[str]) -> DataFrame:
+    """One row per counted word of every title: the ``keep`` columns and word."""
+    return _word_occurrences(movies.where(F.col("title").isNotNull()), stop, keep, with_pos=False)
+
+
+def genre_word_pairs(movies: DataFrame, stop: StopWords, keep: Sequence[str] = ("movie_id",)) -> DataFrame:
+    """Every (genre piece, word occurrence) pairing within a row: ``keep`` columns, genre, word.
 
     Titles are cleaned once per row, before the genre pieces are exploded.
     """
-    rows = drop_uncategorised(movies).where(F.col("title").isNotNull())
-    occurrences = _word_occurrences(rows, stop, ["movie_id", "genres"], with_pos=False)
-    return occurrences.select("movie_id", F.explode(genre_pieces(F.col("genres"))).alias("genre"),
-                              "word")
+    occurrences = word_occurrences(drop_uncategorised(movies), stop, [*keep, "genres"])
+    return occurrences.select(*keep, F.explode(genre_pieces(F.col("genres"))).alias("genre"), "word")
 
 
 def keyword_counts(movies: DataFrame, stop: StopWords) -> DataFrame:
@@ -176,6 +179,43 @@ def keyword_counts(movies: DataFrame, stop: StopWords) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+# A release year, or a span of years, in brackets at the very end of a title.
+RELEASE_YEAR = f"\\(([0-9]{{4}})(?:-[0-9]{{4}})?\\)[{text.WHITESPACE_CLASS}]*\\z"
+
+
+def keyword_counts_by_decade(movies: DataFrame, stop: StopWords) -> DataFrame:
+    """Occurrences per (genre, release decade, word): genre, decade, word, n.
+
+    Titles that do not end in a year count under a null decade.
+    """
+    year = F.regexp_extract("title", RELEASE_YEAR, 1).try_cast("int")
+    dated = movies.withColumn("decade", year - year % 10)
+    return (genre_word_pairs(dated, stop, ["decade"]).groupBy("genre", "decade", "word")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def distinctive_keywords(counts: DataFrame, n: int = TOP_WORDS) -> DataFrame:
+    """The ``n`` words that most set a genre apart from all others: genre, rank, word, n, score.
+
+    A word's count and the genre's total are compared with those of the other genres by the
+    log-likelihood ratio (Dunning, 1993). Only words that are relatively more frequent in the
+    genre take part.
+    """
+    words = counts.groupBy("word").agg(F.sum("n").alias("_word"))
+    genres = counts.groupBy("genre").agg(F.sum("n").alias("_genre"))
+    table = (counts.join(words, "word").join(genres, "genre")
+             .withColumn("_all", counts.agg(F.sum("n")).scalar()))
+    a, c = F.col("n"), F.col("_genre")
+    b, d = F.col("_word") - a, F.col("_all") - c
+    exact = lambda x: x.cast("decimal(19,0)")
+    own, other = c * (a + b) / (c + d), d * (a + b) / (c + d)
+    score = 2 * (a * F.log(a / own) + F.when(b > 0, b * F.log(b / other)).otherwise(0.0))
+    scored = (table.where(exact(a) * exact(d) > exact(b) * exact(c))
+              .select("genre", "word", "n", score.alias("score")))
+    ranked = top_n_per_group(scored, ["genre"], [F.col("score").desc(), F.col("word").asc()], n)
+    return ranked.select("genre", F.col("rank").cast("int"), "word", "n", "score")
+
+
 def genre_word_totals(counts: DataFrame) -> DataFrame:
     """Per genre: word occurrences (the total behind every count) and distinct words."""
     return counts.groupBy("genre").agg(F.sum("n").alias("occurrences"),

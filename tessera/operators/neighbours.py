@@ -201,7 +201,6 @@ class NeighbourIndex:
         rows = (rows.drop("_c").withColumn("_at", F.row_number().over(point)).where(F.col("_at") <= k)
                 .drop("_at").withColumn("_node", F.lit(1).cast("long")))
         self.splits: list[tuple[DataFrame, bool]] = []
-        self._empty_schema = _neighbour_schema(train, scope)
         largest = train.agg(F.max("_n_train")).first()[0]
         if largest is None or largest <= self.leaf_size:
             # Every scope fits in one leaf: no tree to build.
@@ -342,12 +341,6 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int,
     return NeighbourIndex(train, k, scope_cols, features, points_per_cell).search(queries)
 
 
-def _neighbour_schema(train: DataFrame, scope: Sequence[str]) -> str:
-    parts = [f"`{c}` {train.schema[c].dataType.simpleString()}" for c in scope]
-    parts += ["query_id bigint", "train_id bigint", "train_species string", "distance double"]
-    return ", ".join(parts)
-
-
 # --- the job's steps over the specimen table -------------------------------
 
 def _prepared(specimens: DataFrame, scope_cols: Sequence[str]):
@@ -420,6 +413,29 @@ def classify(specimens: DataFrame, k: int = DEFAULT_K, scope_cols: Sequence[str]
     return majority_vote(nn).select(F.col("query_id").alias(ID), "species")
 
 
+def classify_outliers(specimens: DataFrame, field: DataFrame, k: int = DEFAULT_K,
+                      points_per_cell: float | None = None) -> DataFrame:
+    """Predicted label of every field specimen outside the range of all labelled specimens.
+
+    A specimen is outside if any measurement is below the least or above the greatest of the
+    labelled ones. Returns specimen_id, species, nearest_distance.
+    """
+    train = require_valid_features(specimens).where(F.col(LABEL).isNotNull())
+    stats = scaling_stats(train)
+    train_s = min_max_scale(train, stats, keep=[F.col(ID).alias("train_id"), F.col(LABEL).alias("train_species")])
+    field_s = min_max_scale(require_valid_features(field).dropDuplicates([ID]), stats,
+                            keep=[F.col(ID).alias("query_id"), _outside(FEATURES).alias("_outside")])
+    found = rank_found(nearest_neighbours(train_s, field_s.where("_outside").drop("_outside"), k,
+                                          points_per_cell=points_per_cell), k)
+    nearest = found.groupBy("query_id").agg(F.min("distance").alias("nearest_distance"))
+    return majority_vote(found).join(nearest, "query_id").select(
+        F.col("query_id").alias(ID), "species", "nearest_distance")
+
+
+def _outside(features: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a | b, [(F.col(c) < F.col(f"_lo_{c}")) | (F.col(c) > F.col(f"_hi_{c}")) for c in features])
+
+
 def k_sweep(specimens: DataFrame, ks: Sequence[int] = SWEEP_KS,
             points_per_cell: float | None = None) -> DataFrame:
     """Predictions for several k from one search for the largest: specimen_id, k, species."""

@@ -44,6 +44,14 @@ def in_link_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.in_link_lists(_links(spark, tables_dir))
 
 
+def in_link_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gr.in_link_chunks(_links(spark, tables_dir))
+
+
+def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gr.page_rank(_links(spark, tables_dir))
+
+
 def adjacency_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partial adjacency lists (one per page and crawl file) flattened back to links."""
     partial = gr.partial_out_link_lists(gr.parse_link_lines(_lines(spark, tables_dir)))
@@ -92,6 +100,12 @@ IN_LINK_LISTS_SQL = (
     "SELECT dst AS page, list_sort(list(src)) AS srcs FROM (" + _LINKS_SQL + ") GROUP BY dst"
 )
 
+IN_LINK_CHUNKS_SQL = (
+    "SELECT page, chunk, list(src ORDER BY src) AS srcs FROM (SELECT dst AS page, src, "
+    "CAST((row_number() OVER (PARTITION BY dst ORDER BY src) - 1) // 10000 AS BIGINT) AS chunk FROM ("
+    + _LINKS_SQL + ")) GROUP BY page, chunk"
+)
+
 IN_DEGREE_SQL = (
     "SELECT dst AS page, CAST(count(*) AS BIGINT) AS in_links, "
     "CAST(count(DISTINCT src) AS BIGINT) AS distinct_sources FROM (" + _LINKS_SQL

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import NUMERAL, TOKEN_PATTERN
+from tessera.functions.text import NUMERAL, TOKEN_PATTERN, WHITESPACE_CLASS
+from tessera.operators import genre_model
 from tessera.operators import keywords as kw
 from tessera.plans.jobs import top_keywords_job
 from tessera.session import fresh_work_dir
@@ -72,6 +73,18 @@ def keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kw.keyword_counts(*_catalogue(spark, tables_dir))
 
 
+def keyword_counts_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kw.keyword_counts_by_decade(*_catalogue(spark, tables_dir))
+
+
+def distinctive_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kw.distinctive_keywords(keyword_counts(spark, tables_dir))
+
+
+def predict_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return genre_model.predict_genres(*_catalogue(spark, tables_dir))
+
+
 def genre_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kw.genre_word_totals(keyword_counts(spark, tables_dir))
 
@@ -156,6 +169,38 @@ KEYWORD_COUNTS_SQL = (
     + ") GROUP BY genre, word"
 )
 
+KEYWORD_COUNTS_BY_DECADE_SQL = (
+    "WITH d AS (SELECT movie_id, TRY_CAST(regexp_extract(title, '\\(([0-9]{4})(-[0-9]{4})?\\)["
+    + WHITESPACE_CLASS + "]*$', 1) AS INTEGER) // 10 * 10 AS decade FROM movies) "
+    "SELECT genre, CAST(decade AS INTEGER) AS decade, word, CAST(count(*) AS BIGINT) AS n FROM ("
+    + GENRE_WORD_PAIRS_SQL + ") JOIN d USING (movie_id) GROUP BY ALL"
+)
+
+DISTINCTIVE_KEYWORDS_SQL = (
+    "WITH k AS (" + KEYWORD_COUNTS_SQL + "), t AS (SELECT genre, word, n, n::DOUBLE AS a, "
+    "sum(n) OVER (PARTITION BY word)::DOUBLE - n AS b, sum(n) OVER (PARTITION BY genre)::DOUBLE AS c, "
+    "sum(n) OVER ()::DOUBLE - sum(n) OVER (PARTITION BY genre) AS d FROM k), "
+    "s AS (SELECT genre, word, n, 2 * (a * ln(a / (c * (a + b) / (c + d))) + CASE WHEN b > 0 "
+    "THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END) AS score FROM t WHERE a * d > b * c) "
+    "SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY score DESC, word) AS INTEGER) AS rank, "
+    "word, n, score FROM s QUALIFY rank <= 10"
+)
+
+PREDICT_GENRES_SQL = (
+    "WITH k AS (" + KEYWORD_COUNTS_SQL + "), p AS (SELECT genre, ln(count(*) / sum(count(*)) OVER ()) AS prior "
+    "FROM (SELECT unnest(string_split(genres, '|')) AS genre FROM movies WHERE title IS NOT NULL "
+    "AND genres IS NOT NULL AND genres <> '(no genres listed)') GROUP BY genre), "
+    "g AS (SELECT genre, prior, coalesce(sum(n), 0) AS total, (SELECT count(DISTINCT word) FROM k) AS v "
+    "FROM p LEFT JOIN k USING (genre) GROUP BY genre, prior), "
+    "u AS (SELECT movie_id FROM movies WHERE genres IS NULL OR genres = '(no genres listed)'), "
+    "w AS (SELECT movie_id, token AS word FROM (" + TITLE_TOKENS_SQL + ") WHERE token IN (SELECT word FROM k)), "
+    "s AS (SELECT u.movie_id, g.genre, prior + coalesce(sum(CASE WHEN w.word IS NOT NULL THEN "
+    "ln((coalesce(k.n, 0) + 1) / (total + v)) END), 0) AS score FROM u CROSS JOIN g LEFT JOIN w USING (movie_id) "
+    "LEFT JOIN k ON k.genre = g.genre AND k.word = w.word GROUP BY u.movie_id, g.genre, prior), "
+    "b AS (SELECT movie_id, max(score) AS best FROM s GROUP BY movie_id) "
+    "SELECT movie_id, min(genre) AS genre FROM s JOIN b USING (movie_id) WHERE score >= best - 1e-9 GROUP BY movie_id"
+)
+
 GENRE_WORD_TOTALS_SQL = (
     "SELECT genre, CAST(sum(n) AS BIGINT) AS occurrences, CAST(count(*) AS BIGINT) "
     "AS distinct_words FROM (" + KEYWORD_COUNTS_SQL + ") GROUP BY genre"

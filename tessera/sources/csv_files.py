@@ -10,6 +10,8 @@ written as many files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -33,6 +35,10 @@ SPECIMEN_CSV_SCHEMA = StructType([
     StructField("lot", StringType()),
 ])
 
+# Spellings of a missing species in exports of other programs.
+MISSING_VALUES = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                  "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null"]
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -87,15 +93,17 @@ def write_specimens_csv_by_lot(specimens: DataFrame, path: str, mode: str = "err
             .options(**_WRITE_OPTIONS).csv(path))
 
 
-def read_specimen_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_specimen_csv(spark: SparkSession, path: str, missing: Sequence[str] = ()) -> DataFrame:
     """Read specimen CSV files laid out per lot; the lot comes from each file's folder.
 
     Returns specimen_id, lot, the four measurements and species (null where
-    the field was empty). A non-numeric measurement or a wrong field count
+    the field was empty or one of ``missing``). A non-numeric measurement or a wrong field count
     fails the read.
     """
     options = {**_READ_OPTIONS, "multiLine": "false", "nullValue": ""}
     raw = _checked(spark.read.schema(SPECIMEN_CSV_SCHEMA).options(**options).csv(path))
+    if missing:
+        raw = raw.withColumn("Species", F.when(~F.col("Species").isin(list(missing)), F.col("Species")))
     return raw.select(*[F.col(c).alias(t) for c, t in
                         zip(SPECIMEN_CSV_COLUMNS[:1], SPECIMEN_TABLE_COLUMNS[:1])], "lot",
                       *[F.col(c).alias(t) for c, t in

@@ -31,6 +31,9 @@ SPECIMENS_SCHEMA = StructType([
     StructField("species", StringType()),
 ])
 
+# Specimens measured in the field: no lot and no species.
+FIELD_SPECIMENS_SCHEMA = StructType([f for f in SPECIMENS_SCHEMA if f.name not in ("lot", "species")])
+
 MATRIX_LINES_SCHEMA = StructType([
     StructField("matrix_id", LongType()),
     StructField("block_file", StringType()),
@@ -48,6 +51,7 @@ SCHEMAS = {
     "movies": MOVIES_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
     "specimens": SPECIMENS_SCHEMA,
+    "field_specimens": FIELD_SPECIMENS_SCHEMA,
     "matrix_lines": MATRIX_LINES_SCHEMA,
     "link_lines": LINK_LINES_SCHEMA,
 }

@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ["movies", "stop_words", "specimens", "matrix_lines", "link_lines"]
+TABLES = ["movies", "stop_words", "specimens", "field_specimens", "matrix_lines", "link_lines"]
 
 
 def normal(value):

@@ -51,7 +51,7 @@ def test_largest_ids_fit(spark):
 
 QUERIES = ["skip_comment_lines", "check_link_lines", "parse_link_lines", "reverse_graph",
            "adjacency_round_trip", "out_link_lists", "in_link_lists", "in_degree",
-           "out_degree", "top_linked_pages"]
+           "out_degree", "top_linked_pages", "in_link_chunks"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -88,7 +88,8 @@ def test_approx_page_count_within_two_percent(spark, sf001):
 
 
 def test_reversal_plan_has_no_shuffle(spark, sf001):
-    plan = plans.reverse_graph(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    flipped = gr.reverse_edges(plans.parse_link_lines(spark, sf001))
+    plan = flipped._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -96,3 +97,22 @@ def test_in_degree_spreads_hub_pages(spark, sf001):
     plan = plans.in_degree(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     # The first exchange hashes on (page, source), before any per-page grouping.
     assert "hashpartitioning(dst" in plan and ", src" in plan
+
+
+def test_in_link_chunks_are_full_and_ordered(spark):
+    links = [(s, 7) for s in range(25)] + [(3, 7)] * 30 + [(1, 8)]
+    chunks = gr.in_link_chunks(spark.createDataFrame(links, "src long, dst long"), size=10).collect()
+    got = {(r.page, r.chunk): r.srcs for r in chunks}
+    want = sorted(s for s, d in links if d == 7)
+    assert got == {**{(7, i): want[10 * i:10 * i + 10] for i in range(6)}, (8, 0): [1]}
+
+
+def test_page_rank_solves_the_equations(spark):
+    # Page 4 has no links of its own; 1 -> 2 occurs twice; 3 links to itself.
+    links = [(1, 2), (1, 2), (1, 3), (2, 3), (3, 3), (3, 4)]
+    rank = {r.page: r["rank"] for r in gr.page_rank(spark.createDataFrame(links, "src long, dst long")).collect()}
+    out = {s: sum(a == s for a, _ in links) for s in (1, 2, 3)}
+    for page in (1, 2, 3, 4):
+        received = sum(rank[s] / out[s] for s, d in links if d == page)
+        assert rank[page] == pytest.approx(0.15 / 4 + 0.85 * (received + rank[4] / 4), rel=1e-3)
+    assert gr.page_rank(spark.createDataFrame([], "src long, dst long")).count() == 0

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import keywords as kw
+from tessera.operators.genre_model import predict_genres
 from tessera.plans import keywords as plans
 from tests.oracle import assert_same, rows_of
 
@@ -74,7 +75,7 @@ def test_fallback_matches_literal(spark, sf001, limit):
 QUERIES = ["stop_word_union", "drop_uncategorised", "explode_genres", "lowercase_titles",
            "strip_digits", "strip_roman_numerals", "drop_stop_words", "strip_punctuation",
            "clean_titles", "title_tokens", "genre_word_pairs", "keyword_counts", "top_keywords",
-           "genre_word_totals"]
+           "genre_word_totals", "keyword_counts_by_decade", "distinctive_keywords", "predict_genres"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -128,6 +129,24 @@ def test_approx_top_keywords_within_bounds(spark, sf001):
 
 
 def test_plan_prunes_before_the_shuffle(spark, sf001):
-    plan = plans.top_keywords(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    ranked = kw.top_keywords(plans.keyword_counts(spark, sf001))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
+
+
+def test_golden_genre_prediction(spark, golden):
+    _, stop_table = golden
+    movies = spark.createDataFrame(
+        [(1, "Space War", "Sci-Fi"), (2, "Space Love", "Drama|Sci-Fi"), (3, "Love", "Drama"), (4, "Love", "Drama"),
+         (5, "Space Space", None), (6, "love love", "(no genres listed)"), (7, None, None), (8, "Unseen", None)],
+        "movie_id bigint, title string, genres string")
+    stop = kw.load_stop_words(stop_table)
+    got = dict(tuple(r) for r in predict_genres(movies, stop).collect())
+    assert got == {5: "Sci-Fi", 6: "Drama", 7: "Drama", 8: "Drama"}
+    assert predict_genres(movies.where("movie_id > 4"), stop).count() == 0
+
+
+def test_approximate_ranking_of_equally_frequent_words(spark):
+    pairs = spark.range(60_000).select(F.lit("Drama").alias("genre"), F.concat(F.lit("w"), "id").alias("word"))
+    assert [r["rank"] for r in kw.approx_top_keywords(pairs).orderBy("rank").collect()] == list(range(1, 11))

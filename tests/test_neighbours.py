@@ -123,7 +123,8 @@ def test_tree_search_equals_brute_force(spark, k, per_cell, scope):
 
 QUERIES = ["split_by_label", "assemble_features", "feature_min_max", "feature_min_max_by_lot",
            "min_max_scale", "pairwise_distances", "rank_neighbours", "k_nearest_neighbours",
-           "knn_vote_tally", "knn_classify", "knn_classify_by_lot", "knn_k_sweep"]
+           "knn_vote_tally", "knn_classify", "knn_classify_by_lot", "knn_k_sweep",
+           "knn_classify_outliers"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -135,3 +135,42 @@ def test_command_line_runs_a_job(spark, sf001, scratch):
     for line in lines:
         key, value = line.split("\t")
         assert isinstance(json.loads(key), int)
+
+
+def test_malformed_input_fails_a_plain_count(spark, scratch):
+    from tessera.operators import graph, matrix
+    links = spark.createDataFrame([("f", 1, "1 2"), ("f", 2, "1 x")], "crawl_file string, line_no int, line string")
+    cells = spark.createDataFrame([(1, "f", 1, "1 x")],
+                                  "matrix_id long, block_file string, line_no int, line string")
+    with open(os.path.join(scratch, "movies.csv"), "w") as f:
+        f.write("movie_id,title,genres\n1,A,B\nx,A,B\n")
+    for read in (lambda: graph.parse_link_lines(links), lambda: matrix.parse_matrix_lines(cells),
+                 lambda: csv_files.read_catalogue_csv(spark, scratch)):
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read().count()
+
+
+def test_jobs_start_from_text_files(spark, scratch):
+    for name, content in [("m/matrix_id=3/a.txt", "1 2\n\n"), ("m/matrix_id=3/b.txt", "2"), ("m/matrix_id=4/a.txt", "5\n"),
+                          ("g/a.txt", "# made up\n1 2\n"), ("g/b.txt", "3\t3\r\n")]:
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write(content)
+    norms = jobs.frobenius_job(spark, f"{scratch}/m", f"{scratch}/norms", text=True)
+    assert rows_of(norms) == [(3, 3.0), (4, 5.0)]
+    flipped = jobs.reverse_graph_job(spark, f"{scratch}/g", f"{scratch}/flipped", text=True)
+    assert rows_of(flipped) == [(2, 1), (3, 3)]
+    back = jobs.reverse_graph_job(spark, f"{scratch}/flipped", f"{scratch}/back", text=True)
+    assert rows_of(back) == [(1, 2), (3, 3)]
+
+
+def test_missing_species_spellings(spark, scratch):
+    os.makedirs(f"{scratch}/lot=a")
+    with open(f"{scratch}/lot=a/part.csv", "w") as f:
+        f.write("Id,SepalLengthCm,SepalWidthCm,PetalLengthCm,PetalWidthCm,Species\n"
+                '1,1,1,1,1,NA\n2,1,1,1,1,"null"\n3,1,1,1,1,\n4,1,1,1,1,Na\n')
+    species = lambda missing: [r.species for r in csv_files.read_specimen_csv(spark, scratch, missing)
+                               .orderBy("specimen_id").collect()]
+    assert species(csv_files.MISSING_VALUES) == [None, None, None, "Na"]
+    assert species(()) == ["NA", "null", None, "Na"]
