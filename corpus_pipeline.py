@@ -22,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Remove chunks of lines that occurred earlier; n_chars follows the shorter text."""
+    """Remove runs of lines that occurred earlier; n_chars follows the shorter text."""
     cleaned = lines.remove_repeated_lines(docs).select(docs.columns)
     if "n_chars" not in docs.columns:
         return cleaned

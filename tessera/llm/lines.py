@@ -1,10 +1,8 @@
-"""Line deduplication with content-defined chunks of lines.
+"""Line deduplication: runs of two or more lines that stood earlier in the corpus are removed.
 
-A text's lines are cut into chunks behind every line at which a rolling hash over the last
-lines' hashes is divisible by DIVISOR. The cuts depend on nearby lines alone, so a passage
-that documents share is cut alike in all of them, whatever stands before it. A chunk of
-several lines that occurs again later in the corpus is removed there, after its bytes have
-been compared with those of the first occurrence.
+Every run of repeated lines consists of repeated pairs of neighbouring lines, so pairs are
+all that has to be compared, wherever a shared passage begins and whatever stands around
+it. Hashes choose the pairs that may repeat; their bytes then decide.
 """
 
 from __future__ import annotations
@@ -20,28 +18,18 @@ from xxhash import xxh3_64_intdigest
 from tessera.llm import text as tx
 from tessera.llm.repeats import attach
 
-DIVISOR = 3
-ROLLING_LINES = 2
 
-
-def chunk_lines(lines: list[str]) -> list[tuple[int, int]]:
-    """The chunks of at least two lines, as (first line, number of lines)."""
-    hashes = np.array([xxh3_64_intdigest(line.encode()) for line in lines], np.uint64)
-    rolling = tx.window_hashes(hashes, ROLLING_LINES)
-    cuts = (np.flatnonzero(rolling % np.uint64(DIVISOR) == 0) + ROLLING_LINES).tolist()
-    return [(start, end - start) for start, end in zip([0, *cuts], [*cuts, len(lines)]) if end - start > 1]
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in tx.chunks(batches):
-        rows = []
-        for doc_id, text in zip(part["doc_id"].to_pylist(), tx.strings(part["text"])):
-            lines = text.split("\n")
-            for first, size in chunk_lines(lines):
-                key = xxh3_64_intdigest("\n".join(lines[first:first + size]).encode())
-                rows.append((key - (1 << 63), doc_id, first, size))
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "doc_id", "first", "size"])
+        texts = [text.split("\n") for text in tx.strings(part["text"])]
+        hashes = np.array([xxh3_64_intdigest(line.encode()) for lines in texts for line in lines], np.uint64)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        line = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        inside = np.flatnonzero(owner[1:] == owner[:-1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(tx.mix(hashes[:-1], hashes[1:])[inside].view(np.int64)),
+             part["doc_id"].take(pa.array(owner[inside])), pa.array(line[inside])], ["key", "doc_id", "line"])
 
 
 def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,44 +38,42 @@ def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text, places in zip(part["doc_id"].to_pylist(), tx.strings(part["text"]),
                                         part["places"].to_pylist()):
             lines = text.split("\n")
-            rows += [(p["key"], doc_id, p["first"], p["size"], "\n".join(lines[p["first"]:p["first"] + p["size"]]))
-                     for p in places]
-        columns = list(zip(*rows)) or [[]] * 5
+            rows += [(doc_id, p["line"], "\n".join(lines[p["line"]:p["line"] + 2])) for p in places]
+        columns = list(zip(*rows)) or [[]] * 3
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.string())],
-            ["key", "doc_id", "first", "size", "content"])
+            [*(pa.array(c, pa.int64()) for c in columns[:2]), pa.array(columns[2], pa.string())],
+            ["doc_id", "line", "content"])
 
 
-def _repeated_chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, first, size) of every chunk that has the same bytes as an earlier one."""
-    chunks = documents.mapInArrow(_chunks, "key long, doc_id long, first long, size long").where("doc_id IS NOT NULL")
-    again = chunks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    found = (attach(documents, chunks.join(again, "key"), "key", "first", "size").where("places IS NOT NULL")
-             .mapInArrow(_contents, "key long, doc_id long, first long, size long, content string"))
-    earliest = (found.groupBy("key").agg(F.min(F.struct("doc_id", "first", "content")).alias("earliest"))
-                .select("key", F.struct("earliest.doc_id", "earliest.first").alias("place"),
-                        F.col("earliest.content").alias("bytes")))
-    return (found.join(earliest, "key").where("content = bytes").where(F.struct("doc_id", "first") != F.col("place"))
-            .select("doc_id", "first", "size"))
+def _repeated_pairs(documents: DataFrame) -> DataFrame:
+    """(doc_id, line) of every line that, with the next one, has the same bytes as an earlier pair."""
+    pairs = documents.mapInArrow(_pairs, "key long, doc_id long, line long").where("doc_id IS NOT NULL")
+    again = pairs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    likely = pairs.join(again, "key").select("doc_id", "line")
+    first = (attach(documents, likely, "line").where("places IS NOT NULL")
+             .mapInArrow(_contents, "doc_id long, line long, content string")
+             .groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("place")).select("place.*"))
+    return likely.join(first, ["doc_id", "line"], "left_anti")
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents without repeated chunks, and two more columns: n_lines and n_removed.
+    """The documents without repeated runs of lines, and two more columns: n_lines and n_removed.
 
-    Lines end at a line feed. The first occurrence by doc_id and line stays. Null texts
-    stay null and have no lines; an empty text has one. Rows that share a doc_id count as
-    one document and must have the same text; rows without a doc_id are neither compared
-    nor changed. All columns are kept, whatever their names.
+    Lines end at a line feed. A line goes if it and a neighbour also stand side by side
+    earlier, by doc_id and line; a line's first occurrence always stays. Null texts stay
+    null and have no lines; an empty text has one. Rows that share a doc_id count as one
+    document and must have the same text; rows without a doc_id are neither compared nor
+    changed. All columns are kept, whatever their names.
     """
     plain = documents.toDF(*(c if c in ("doc_id", "text") else f"other_{i}" for i, c in enumerate(documents.columns)))
-    found = _repeated_chunks(plain.select("doc_id", "text"))
+    found = _repeated_pairs(plain.select("doc_id", "text"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.chunks(batches):
             texts, counts, removed = [], [], []
             for text, places in zip(part["text"].to_pylist(), part["places"].to_pylist()):
                 lines = [] if text is None else text.split("\n")
-                gone = {line for p in places or [] for line in range(p["first"], p["first"] + p["size"])}
+                gone = {line for p in places or [] for line in (p["line"], p["line"] + 1)}
                 texts.append("\n".join(line for i, line in enumerate(lines) if i not in gone) if gone else text)
                 counts.append(len(lines))
                 removed.append(len(gone))
@@ -96,5 +82,5 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
             yield part.append_column("n_lines", pa.array(counts)).append_column("n_removed", pa.array(removed))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in plain.dtypes)
-    cleaned = attach(plain, found, "first", "size").mapInArrow(remove, f"{schema}, n_lines long, n_removed long")
+    cleaned = attach(plain, found, "line").mapInArrow(remove, f"{schema}, n_lines long, n_removed long")
     return cleaned.toDF(*documents.columns, "n_lines", "n_removed")

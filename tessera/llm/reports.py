@@ -90,6 +90,6 @@ def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """How many lines of every document repeat earlier chunks of lines, and a digest of the others."""
+    """How many lines of every document repeat earlier runs of lines, and a digest of the others."""
     return lines.remove_repeated_lines(_read(spark, tables, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -110,6 +110,27 @@ def test_shared_lines_go_after_their_first_occurrence(spark):
     assert found[2].n_removed > 30 and found[2].text.startswith("own a") and found[2].text.endswith("end a")
 
 
+def test_repeated_runs_of_lines_go_whole(documents):
+    """Every line that stands beside the same neighbour earlier goes, and no other."""
+    texts, seen, expected = texts_by_id(documents), set(), {}
+    for doc_id in sorted(texts):
+        rows, gone = (texts[doc_id] or "").split("\n"), set()
+        for line, pair in enumerate(zip(rows, rows[1:])):
+            gone |= {line, line + 1} if pair in seen else set()
+            seen.add(pair)
+        expected[doc_id] = "\n".join(row for line, row in enumerate(rows) if line not in gone)
+    found = lines.remove_repeated_lines(documents).where("doc_id IS NOT NULL").collect()
+    assert {r.doc_id: r.text or "" for r in found} == expected
+
+
+@pytest.mark.parametrize("size", [2, 3, 5])
+def test_short_shared_passages_go_whole(spark, size):
+    passage = "\n".join(f"shared line {i}" for i in range(size))
+    rows = [(i, f"own {i}\n{passage}\nend {i}") for i in range(3)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {0: rows[0][1], 1: "own 1\nend 1", 2: "own 2\nend 2"}
+
+
 def test_lines_of_odd_documents(odd_documents):
     found = lines.remove_repeated_lines(odd_documents)
     assert found.columns == [*odd_documents.columns, "n_lines", "n_removed"]
