@@ -1,9 +1,9 @@
 """Secret scans: fixed patterns, and random strings told from words by Markov models.
 
 Two character-level Markov chains are trained from the corpus itself: one on the values
-that the fixed patterns label as secrets, one on all other text. A long token that no
-pattern covers is a secret if the first chain explains it far better than the second,
-measured by the log-likelihood ratio in bits.
+that the fixed patterns label as secrets, one on all other text. A token of any length and
+kind that no pattern covers is a secret if the first chain explains it far better than the
+second, measured by the log-likelihood ratio in bits.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
                         re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIZE = len(ALPHABET)
 MIN_BITS = 40.0
@@ -32,6 +31,7 @@ MIN_BITS = 40.0
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _PLACE = np.full(256, SIZE, np.int64)
 _PLACE[list(ALPHABET)] = np.arange(SIZE)
+_TOKEN = _PLACE < SIZE
 
 
 def labelled_secrets(text: str) -> list[Span]:
@@ -81,15 +81,19 @@ def train_ratios(documents: DataFrame) -> np.ndarray:
     return log_likelihood_ratios(secret.reshape(SIZE, SIZE), ordinary.reshape(SIZE, SIZE))
 
 
-def random_strings(text: str, ratios: np.ndarray, taken: list[Span], min_bits: float = MIN_BITS) -> list[Span]:
-    """Long tokens of letters and digits outside ``taken`` that look like secrets."""
-    found = []
-    for match in TOKEN.finditer(blank(text, taken)):
-        token = match[0]
-        if not token.isalpha() and not token.isdigit():
-            places = _PLACE[np.frombuffer(token.encode(), np.uint8)]
-            if ratios[places[:-1], places[1:]].sum() >= min_bits:
-                found.append(("random", match.start(), match.end()))
+def random_strings(texts: list[str], ratios: np.ndarray, min_bits: float = MIN_BITS) -> list[list[Span]]:
+    """For each text, the tokens of alphabet characters that look like secrets."""
+    data, bounds = tx.utf8(pa.array(texts, pa.string()))
+    tokens, places = tx.Words(data, bounds, _TOKEN), _PLACE[data]
+    bits = np.zeros(len(data) + 1)
+    np.cumsum(np.pad(ratios, (0, 1))[places[:-1], places[1:]], out=bits[1:len(data)])
+    random = np.flatnonzero(bits[tokens.end - 1] - bits[tokens.start] >= min_bits)
+    # Offsets count code points: all bytes but those that continue a character.
+    character = np.append(0, np.cumsum(data & 0xC0 != 0x80))
+    found: list[list[Span]] = [[] for _ in texts]
+    for owner, start, end in zip(*(x[random].tolist() for x in (tokens.document, tokens.start, tokens.end))):
+        first = character[bounds[owner]]
+        found[owner].append(("random", int(character[start] - first), int(character[end] - first)))
     return found
 
 
@@ -104,11 +108,11 @@ def find_secrets(documents: DataFrame, min_bits: float = MIN_BITS) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.chunks(batches):
-            rows = []
-            for text in tx.strings(part["text"]):
-                spans = labelled_secrets(text)
-                spans += random_strings(text, ratios, spans, min_bits)
-                rows.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
+            texts = tx.strings(part["text"])
+            labelled = list(map(labelled_secrets, texts))
+            others = random_strings(list(map(blank, texts, labelled)), ratios, min_bits)
+            rows = [[{"kind": k, "start": s, "end": e} for k, s, e in [*spans, *more]]
+                    for spans, more in zip(labelled, others)]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(rows, _SPANS)], ["doc_id", "secrets"])
 
     return documents.mapInArrow(scan, f"doc_id long, secrets {SPANS}")

@@ -24,6 +24,21 @@ def test_secret_patterns_do_not_retry():
     assert kinds("AKIA" + "A1" * 8 + " " + "0f" * 12) == ["access", "hex"]
 
 
+def test_random_strings_of_any_kind_and_length(spark):
+    """The keys are made up of random characters, the prose of letters before an e."""
+    draw = np.random.default_rng(5)
+    key = lambda letters, size: "".join(draw.choice(list(letters), size))
+    mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    prose = lambda: " ".join(letter + "e" for letter in draw.choice(list(mixed), 200))
+    rows = [(i, f"{prose()} token={key(mixed, 40)}") for i in range(200)]
+    keys = [key(mixed[:52], 20), key(mixed, 16)]
+    rows += [(200, f"été {keys[0]} {prose()}"), (201, f"{prose()} {'aebece' * 4} 🎉 {keys[1]}"), (202, None)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    assert [(r.doc_id, texts[r.doc_id][s.start:s.end]) for r in sorted(found) for s in r.secrets
+            if s.kind == "random"] == [(200, keys[0]), (201, keys[1])]
+
+
 def test_forest_isolates_unusual_rows():
     rows = np.random.default_rng(3).uniform(0.4, 0.6, (500, 4))
     forest = quality.IsolationForest.fit(rows[:400], np.zeros(4), np.ones(4) * 3)
