@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -31,6 +32,7 @@ TERM = re.compile(r"[^\W\d_]{3,}")
 NOT_DIGIT = re.compile("[^0-9]")
 
 CONTEXT_CHARS = 80
+NEIGHBOURS = 10
 MIN_CONTEXTS = 3
 MAX_UNKNOWN_BITS = 1.0
 
@@ -77,27 +79,45 @@ def nearby_terms(rest: str, entity: Span) -> list[tuple[str, int, int]]:
             if (m.start() > low or low == 0) and (m.end() < high or high == len(rest))]
 
 
-NEARBY = "nearby array<struct<entity:long,context:long,term:long,start:long,end:long>>"
+NEARBY = "nearby array<struct<entity:long,context:long,term:long,place:long,start:long,end:long>>"
 _SPAN = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
-_TERM = [(c, pa.int64()) for c in ("entity", "context", "term", "start", "end")]
+_TERM = [(c, pa.int64()) for c in ("entity", "context", "term", "place", "start", "end")]
 
 
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
+def term_places(rests: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every term of some texts, and one of the term with its neighbours.
+
+    Copies of a passage have equal places, but for terms near its ends.
+    """
+    found = [TERM.findall(rest) for rest in rests]
+    coded = pa.array([term for terms in found for term in terms], pa.string()).dictionary_encode()
+    hashes = np.array([_hash(term.lower()) for term in coded.dictionary.to_pylist()], np.int64)
+    terms = hashes[coded.indices.to_numpy(zero_copy_only=False)]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    at = np.arange(len(terms)) + NEIGHBOURS * np.repeat(np.arange(1, len(found) + 1), sizes)
+    spaced = np.zeros(len(terms) + NEIGHBOURS * (len(found) + 1), np.uint64)
+    spaced[at] = terms.view(np.uint64)
+    places = tx.window_hashes(spaced, 2 * NEIGHBOURS + 1)[at - NEIGHBOURS].view(np.int64)
+    return terms, places
+
+
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in tx.chunks(batches):
         entities, nearby = [], []
         for text in tx.strings(part["text"]):
             spans = labelled_entities(text)
             terms, rest = [], blank(text, spans)
+            places = dict(zip((m.start() for m in TERM.finditer(rest)), term_places([rest])[1].tolist())) if spans else {}
             for span in spans:
                 value = _hash(text[span[1]:span[2]].lower())
                 near = nearby_terms(rest, span)
                 context = _hash(" ".join(term for term, _, _ in near))
-                terms += [{"entity": value, "context": context, "term": _hash(term), "start": start, "end": end}
-                          for term, start, end in near]
+                terms += [{"entity": value, "context": context, "term": _hash(term), "place": places[start],
+                           "start": start, "end": end} for term, start, end in near]
             entities.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
             nearby.append(terms)
         yield pa.RecordBatch.from_arrays(
@@ -105,14 +125,10 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(nearby, pa.list_(pa.struct(_TERM)))], ["doc_id", "entities", "nearby"])
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _all_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in tx.chunks(batches):
-        counts: dict[str, int] = {}
-        for text in tx.strings(part["text"]):
-            for term in TERM.findall(text.lower()):
-                counts[term] = counts.get(term, 0) + 1
-        yield pa.RecordBatch.from_pydict({"term": pa.array(map(_hash, counts), pa.int64()),
-                                          "n": pa.array(counts.values(), pa.int64())})
+        terms, places = term_places([blank(text, labelled_entities(text)) for text in tx.strings(part["text"])])
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(places)], ["term", "place"])
 
 
 def find_personal_data(documents: DataFrame, min_contexts: int = MIN_CONTEXTS,
@@ -121,8 +137,8 @@ def find_personal_data(documents: DataFrame, min_contexts: int = MIN_CONTEXTS,
 
     Both are arrays of (kind, start, end) in code points, the end exclusive. A term
     discloses an entity if they meet in at least ``min_contexts`` different surroundings
-    (copies of one surrounding count once) and the term, counted over the whole corpus,
-    leaves at most ``max_unknown_bits`` bits of the entity unknown. Null and empty texts
+    and the term leaves at most ``max_unknown_bits`` bits of the entity unknown, over the
+    whole corpus outside of entities. Copies of one surrounding count once in both. Null and empty texts
     have neither. Rows that share a doc_id share their terms' places only if the texts
     are equal; other columns are not read.
     """
@@ -131,13 +147,14 @@ def find_personal_data(documents: DataFrame, min_contexts: int = MIN_CONTEXTS,
     folder = fresh_work_dir(spark, "personal")
     documents.mapInArrow(_scan, f"doc_id long, entities {SPANS}, {NEARBY}").write.parquet(folder)
     scanned = spark.read.parquet(folder)
-    met = (scanned.select(F.explode("nearby").alias("near")).select("near.entity", "near.term", "near.context")
-           .distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-           .where(F.col("together") >= min_contexts))
-    totals = (documents.select("text").mapInArrow(_count_terms, "term long, n long")
-              .groupBy("term").agg(F.sum("n").alias("n")))
-    disclosing = (met.join(totals, "term")
-                  .where(-F.log2(F.least(F.lit(1.0), F.col("together") / F.col("n"))) <= max_unknown_bits)
+    (scanned.select(F.explode("nearby").alias("near")).groupBy("near.entity", "near.term")
+     .agg(F.count_distinct("near.context").alias("contexts"), F.count_distinct("near.place").alias("together"))
+     .where(F.col("contexts") >= min_contexts).write.parquet(f"{folder}-met"))
+    met = spark.read.parquet(f"{folder}-met")
+    totals = (documents.select("text").mapInArrow(_all_terms, "term long, place long")
+              .join(met.select("term").distinct(), "term", "left_semi")
+              .distinct().groupBy("term").agg(F.count("*").alias("n")))
+    disclosing = (met.join(totals, "term").where(-F.log2(F.col("together") / F.col("n")) <= max_unknown_bits)
                   .select("entity", "term"))
     terms = (scanned.select("doc_id", F.explode("nearby").alias("near"))
              .select("doc_id", "near.entity", "near.term", "near.start", "near.end")

@@ -17,6 +17,17 @@ def test_personal_patterns():
                      ("card", "4111 1111 1111 1111")}
 
 
+def test_copies_do_not_hide_disclosing_terms(spark):
+    """The person and the address are made up."""
+    words = np.random.default_rng(2).choice(["red", "blue", "green", "white", "black", "brown"], (4, 60))
+    around = [" ".join(row) for row in words]
+    texts = [f"{a} Quillfeather quillfeather@example.com {a}" for a in around[:3]] + [around[3]]
+    rows = list(enumerate(texts + texts[:1] * 10))
+    found = personal.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, *(rows[r.doc_id][1][t.start:t.end] for t in r.terms)) for r in found} == {
+        (i, "Quillfeather") if i != 3 else (i,) for i in range(14)}
+
+
 def test_secret_patterns_do_not_retry():
     kinds = lambda text: [kind for kind, _, _ in secrets.labelled_secrets(text)]
     assert kinds("Password: 'abcdef'") == ["assign"]
