@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, lines, passages, personal, pieces, quality, secrets, simhash, suffixes, tokens
+from tessera.llm import (byte_pairs, centroids, decontamination, lines, passages, personal, pieces, quality, secrets, simhash,
+                         suffixes, tokens, vector_codes)
 from tessera.llm.spans import count_of, listing
 from tessera.session import fresh_work_dir
 
@@ -93,3 +94,31 @@ def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """How many lines of every document repeat earlier runs of lines, and a digest of the others."""
     return lines.remove_repeated_lines(_read(spark, tables, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def byte_pair_encoding(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes decoded from them."""
+    encoded = byte_pairs.encode_documents(_read(spark, tables, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's code in hexadecimal digits and its error, with the error of its label."""
+    coded, books = vector_codes.encode_vectors(_read(spark, tables, "embeddings"))
+    folder = fresh_work_dir(spark, "codes")
+    coded.write.parquet(folder)
+    digits = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    return vector_codes.error_by_label(spark.read.parquet(folder)).select(
+        "vec_id", digits.alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's cluster and squared distance to its centroid, with the clusters' inertia."""
+    assigned, centres = centroids.cluster_vectors(_read(spark, tables, "embeddings"))
+    folder = fresh_work_dir(spark, "clusters")
+    assigned.write.parquet(folder)
+    return centroids.with_inertia(spark.read.parquet(folder), centres)

@@ -77,7 +77,7 @@ def token_at(levels: list[dict[str, bytes]], place: int) -> int:
     return token
 
 
-def _cut(text: str) -> list[str]:
+def cut_at_spaces(text: str) -> list[str]:
     """Parts of a text between single spaces that stand between other characters."""
     parts, start, at = [], 0, text.find(" ")
     while at >= 0:
@@ -137,7 +137,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, fo
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = _encoder(model).remembered
         for block, part in enumerate(tx.chunks(batches, size=BLOCK_BYTES)):
-            words, chosen, bounds = tx.split_words(part["text"], UNSAFE, _cut)
+            words, chosen, bounds = tx.split_words(part["text"], UNSAFE, cut_at_spaces)
             # A text's first part has no space before it, all others have one.
             filled = np.flatnonzero(np.diff(bounds))
             first, chosen = chosen[bounds[filled]], chosen.astype(np.int64)
