@@ -175,7 +175,7 @@ def keyword_counts(movies: DataFrame, stop: StopWords) -> DataFrame:
     per distinct (genre, word) it saw; hashing on both columns spreads a hot
     genre over all reducers.
     """
-    return (genre_word_pairs(movies, stop).groupBy("genre", "word")
+    return (genre_word_pairs(movies, stop, ()).groupBy("genre", "word")
             .agg(F.count(F.lit(1)).alias("n")))
 
 

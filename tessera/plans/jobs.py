@@ -21,6 +21,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.operators import graph as gr
 from tessera.operators import keywords as kw
@@ -39,9 +40,11 @@ def top_keywords_job(spark: SparkSession, movies_path: str, stop_words_path: str
     """The keyword job: per genre, the ``n`` most frequent cleaned title words.
 
     Writes ``"genre"<TAB>[["word", n], ...]`` lines and returns the ranking
-    (genre, rank, word, n).
+    (genre, rank, word, n). With ``movies_csv`` the input is a folder of CSV files whose
+    headers name a title and a genres column, among any others.
     """
-    movies = (read_catalogue_csv(spark, movies_path) if movies_csv
+    named = StructType([field for field in MOVIES_SCHEMA if field.name in ("title", "genres")])
+    movies = (read_catalogue_csv(spark, movies_path, named) if movies_csv
               else spark.read.schema(MOVIES_SCHEMA).parquet(movies_path))
     stop = kw.load_stop_words(spark.read.schema(STOP_WORDS_SCHEMA).parquet(stop_words_path))
     ranked = kw.top_keywords(kw.keyword_counts(movies, stop), n)

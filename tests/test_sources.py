@@ -23,6 +23,7 @@ AWKWARD = [
     (6, "  ", "(no genres listed)"),
     (7, "Café ½ — naïve…", "Drama|Drama"),
     (8, "\"", "|"),
+    (9, "\0", "null"),
 ]
 
 
@@ -174,3 +175,44 @@ def test_missing_species_spellings(spark, scratch):
                                .orderBy("specimen_id").collect()]
     assert species(csv_files.MISSING_VALUES) == [None, None, None, "Na"]
     assert species(()) == ["NA", "null", None, "Na"]
+
+
+def write_files(folder, files):
+    for name, content in files.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write(content)
+
+
+def test_columns_are_found_by_each_header(spark, scratch):
+    write_files(scratch, {"a.csv": 'title,"movie_id",genres\n"x\ny",1,A\n', "b.csv": "\ufeffgenres,Title,extra,title,movie_id\r\nB,no,,z,2\r\n",
+                          "c.csv": "", "d.csv": "genres,title,movie_id\n"})
+    back = csv_files.read_catalogue_csv(spark, scratch)
+    assert rows_of(back) == [(1, "x\ny", "A"), (2, "z", "B")]
+    write_files(scratch, {"e.csv": "title,movie_id\nx,1\n"})
+    with pytest.raises(ValueError, match="genres"):
+        csv_files.read_catalogue_csv(spark, scratch)
+
+
+@pytest.mark.parametrize("record", ["A,1", "A,1,x,y", "A,one,x"])
+def test_malformed_record_fails_among_mixed_headers(spark, scratch, record):
+    write_files(scratch, {"a.csv": "title,movie_id,genres\nx,1,A\n", "b.csv": f"genres,movie_id,title\n{record}\n"})
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        csv_files.read_catalogue_csv(spark, scratch).count()
+
+
+def test_specimen_columns_by_name_below_lot_folders(spark, scratch):
+    names = csv_files.SPECIMEN_CSV_COLUMNS
+    write_files(scratch, {"lot=a b%25c/p.csv": ",".join(names) + "\n1,1,2,3,4,x\n",
+                          "lot=007/p.csv": ",".join(names[::-1]) + "\ny,4,3,2,1,2\n"})
+    assert rows_of(csv_files.read_specimen_csv(spark, scratch)) == [
+        (1, "a b%c", 1.0, 2.0, 3.0, 4.0, "x"), (2, "007", 1.0, 2.0, 3.0, 4.0, "y")]
+
+
+def test_inferred_types(spark, scratch):
+    write_files(scratch, {"k=1/a.csv": 'i,d,s,n\n1,+.5e3,1,\n-9223372036854775808,NA,1d,""\n', "k=1/b.csv": "n,i\nNaN,7\n",
+                          "k=2/a.csv": "i,s\n9223372036854775808, 1\n"})
+    found = csv_files.infer_csv_types(spark, scratch, ["k"], csv_files.MISSING_VALUES)
+    assert rows_of(found) == [("1", "d", "DOUBLE", 2, 1), ("1", "i", "BIGINT", 3, 0), ("1", "n", None, 3, 3),
+                              ("1", "s", "STRING", 2, 0), ("2", "i", "DOUBLE", 1, 0), ("2", "s", "STRING", 1, 0)]
