@@ -46,10 +46,24 @@ _QUANTILE_ACCURACY = 10_000
 
 # --- preparation -----------------------------------------------------------
 
+def _bad(features: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() | F.isnan(F.col(c)) for c in features])
+
+
+def refuse_bad_features(df: DataFrame, features: Sequence[str] = FEATURES, id_col: str = ID) -> None:
+    """Raise ValueError if any row has a null or NaN measurement.
+
+    This reads the whole table at once. A check inside a query, as in
+    ``require_valid_features``, sees only the rows that the query's other filters let through.
+    """
+    for row in df.where(_bad(features)).select(id_col).limit(1).collect():
+        raise ValueError(f"null or NaN measurement for specimen {row[0]}")
+
+
 def require_valid_features(df: DataFrame, features: Sequence[str] = FEATURES,
                            id_col: str = ID) -> DataFrame:
     """Pass rows through unchanged, failing the job on a null or NaN measurement."""
-    bad = reduce(lambda a, b: a | b, [F.col(c).isNull() | F.isnan(F.col(c)) for c in features])
+    bad = _bad(features)
     error = F.raise_error(F.concat(F.lit("null or NaN measurement for specimen "),
                                    F.col(id_col).cast("string")))
     return df.where(F.when(bad, error).otherwise(F.lit(True)))
@@ -420,10 +434,12 @@ def classify_outliers(specimens: DataFrame, field: DataFrame, k: int = DEFAULT_K
     A specimen is outside if any measurement is below the least or above the greatest of the
     labelled ones. Returns specimen_id, species, nearest_distance.
     """
-    train = require_valid_features(specimens).where(F.col(LABEL).isNotNull())
+    refuse_bad_features(specimens)
+    refuse_bad_features(field)
+    train = specimens.where(F.col(LABEL).isNotNull())
     stats = scaling_stats(train)
     train_s = min_max_scale(train, stats, keep=[F.col(ID).alias("train_id"), F.col(LABEL).alias("train_species")])
-    field_s = min_max_scale(require_valid_features(field).dropDuplicates([ID]), stats,
+    field_s = min_max_scale(field.dropDuplicates([ID]), stats,
                             keep=[F.col(ID).alias("query_id"), _outside(FEATURES).alias("_outside")])
     found = rank_found(nearest_neighbours(train_s, field_s.where("_outside").drop("_outside"), k,
                                           points_per_cell=points_per_cell), k)

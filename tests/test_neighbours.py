@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tessera.operators import neighbours as nb
+from tessera.operators.merged_ranking import MergedRanking
 from tessera.plans import neighbours as plans
+from tessera.sources.tables import read_table
 from tests.oracle import assert_same, rows_of
 
 SCHEMA = ("specimen_id bigint, lot string, sepal_length_cm double, sepal_width_cm double, "
@@ -124,7 +126,7 @@ def test_tree_search_equals_brute_force(spark, k, per_cell, scope):
 QUERIES = ["split_by_label", "assemble_features", "feature_min_max", "feature_min_max_by_lot",
            "min_max_scale", "pairwise_distances", "rank_neighbours", "k_nearest_neighbours",
            "knn_vote_tally", "knn_classify", "knn_classify_by_lot", "knn_k_sweep",
-           "knn_classify_outliers"]
+           "knn_classify_outliers", "knn_merge_lots"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -177,3 +179,28 @@ def test_merge_ranked_candidates_keeps_duplicates(spark):
     ranked = nb.merge_ranked_candidates([a, b], 3).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.rank, r.train_id) for r in ranked] == \
         [(1, 1, 11), (1, 2, 12), (1, 3, 10), (2, 1, 10)]
+
+
+def test_lots_merge_in_any_order_and_over_restarts(spark, odd, scratch):
+    specimens, field = read_table(spark, odd, "specimens"), read_table(spark, odd, "field_specimens")
+    lots = sorted(r.lot for r in specimens.select("lot").distinct().collect())
+    results = []
+    for order in (lots, lots[::-1]):
+        folder = f"{scratch}/{order[0]}"
+        for lot in [*order, order[0]]:
+            merged = MergedRanking(field, folder, k=4)
+            merged.add(lot, specimens.where(F.col("lot") == lot))
+        results.append(rows_of(merged.ranking()))
+    assert results[0] == results[1] and len(results[0]) == 4 * field.select(nb.ID).distinct().count()
+
+
+@pytest.mark.parametrize("bad", [None, float("nan")])
+def test_bad_measurement_in_a_file_of_unlabelled_rows_fails(spark, sf001, scratch, bad):
+    good = read_table(spark, sf001, "specimens")
+    good.where("species IS NOT NULL").write.parquet(f"{scratch}/s")
+    spark.createDataFrame([(-1, "X", bad, 1.0, 1.0, 1.0, None)], good.schema).write.mode("append").parquet(f"{scratch}/s")
+    specimens, field = spark.read.parquet(f"{scratch}/s"), read_table(spark, sf001, "field_specimens")
+    with pytest.raises(ValueError, match="specimen -1"):
+        nb.classify_outliers(specimens, field)
+    with pytest.raises(ValueError, match="specimen -1"):
+        MergedRanking(field, f"{scratch}/m").add("X", specimens.where("lot = 'X'"))
