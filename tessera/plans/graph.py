@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.text import TOKEN_PATTERN
 from tessera.operators import graph as gr
+from tessera.operators import similar_pages as similar
 from tessera.operators import strong_components as components
 from tessera.plans.jobs import reverse_graph_job
 from tessera.session import fresh_work_dir
@@ -49,8 +50,12 @@ def in_link_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.in_link_chunks(_links(spark, tables_dir))
 
 
+def similar_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar.similar_pages(_links(spark, tables_dir))
+
+
 def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return components.strong_components(gr.links(_lines(spark, tables_dir)))
+    return components.strong_components(_links(spark, tables_dir))
 
 
 def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NUMERAL, TOKEN_PATTERN, WHITESPACE_CLASS
-from tessera.operators import genre_model
+from tessera.operators import genre_model, spelling
 from tessera.operators import keywords as kw
 from tessera.plans.jobs import top_keywords_job
 from tessera.session import fresh_work_dir
@@ -65,6 +65,12 @@ def title_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kw.title_tokens(*_catalogue(spark, tables_dir))
 
 
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of title words that differ by a single character, counted over all films."""
+    words = kw.word_occurrences(*_catalogue(spark, tables_dir), []).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return spelling.spelling_variants(words)
+
+
 def genre_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kw.genre_word_pairs(*_catalogue(spark, tables_dir))
 

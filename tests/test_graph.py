@@ -1,10 +1,15 @@
 """The link-reversal job: golden edge list, malformed lines, DuckDB statements, laws, plans."""
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tessera.operators import graph as gr
+from tessera.operators import similar_pages as gr_similar
 from tessera.plans import graph as plans
+from tessera.sources.tables import read_table
 from tests.oracle import assert_same, rows_of
 
 # A made-up edge list with comments, tabs, doubled spaces, a carriage return,
@@ -116,3 +121,28 @@ def test_page_rank_solves_the_equations(spark):
         received = sum(rank[s] / out[s] for s, d in links if d == page)
         assert rank[page] == pytest.approx(0.15 / 4 + 0.85 * (received + rank[4] / 4), rel=1e-3)
     assert gr.page_rank(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_similar_pages_are_exact_and_nearly_all_found(spark, sf001):
+    found = {(r.page_a, r.page_b): (r.shared, r.similarity) for r in plans.similar_pages(spark, sf001).collect()}
+    sources = {}
+    for src, dst in gr.links(read_table(spark, sf001, "link_lines")).distinct().collect():
+        sources.setdefault(dst, set()).add(src)
+    together = Counter(pair for pages in invert(sources).values() for pair in combinations(sorted(pages), 2))
+    want = {(a, b): (n, n / len(sources[a] | sources[b])) for (a, b), n in together.items()
+            if n >= 2 and n / len(sources[a] | sources[b]) >= 0.5}
+    assert found.items() <= want.items() and len(found) >= 0.9 * len(want) > 0
+
+
+def invert(sources):
+    out = {}
+    for page, links in sources.items():
+        for src in links:
+            out.setdefault(src, []).append(page)
+    return out
+
+
+def test_similar_hubs_and_repeated_links(spark):
+    rows = [(s, d) for s in range(3000) for d in (1, 2) if (s, d) != (5, 1)] * 2 + [(7, 3), (8, 3), (7, 4), (9, 5), (9, 6)]
+    found = gr_similar.similar_pages(spark.createDataFrame(rows, "src long, dst long")).collect()
+    assert [tuple(r) for r in found] == [(1, 2, 2999, 2999 / 3000)]

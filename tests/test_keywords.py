@@ -1,11 +1,15 @@
 """The keyword job: golden catalogue, DuckDB statements, laws and the join fallback."""
 
 import json
+import os
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import keywords as kw
+from tessera.operators import spelling
 from tessera.operators.genre_model import predict_genres
 from tessera.plans import keywords as plans
 from tests.oracle import assert_same, rows_of
@@ -150,3 +154,27 @@ def test_golden_genre_prediction(spark, golden):
 def test_approximate_ranking_of_equally_frequent_words(spark):
     pairs = spark.range(60_000).select(F.lit("Drama").alias("genre"), F.concat(F.lit("w"), "id").alias("word"))
     assert [r["rank"] for r in kw.approx_top_keywords(pairs).orderBy("rank").collect()] == list(range(1, 11))
+
+
+def one_change(a, b):
+    """Whether one inserted, deleted or replaced character turns a into b."""
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a != b and (a[same + 1:] == b[same + 1:] or a[same:] == b[same + 1:] or a[same + 1:] == b[same:])
+
+
+def test_spelling_variants_equal_all_pairs(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    counts = Counter(r.token for r in plans.title_tokens(spark, tables).collect())
+    words = sorted(counts)
+    want = [(a, b, counts[a], counts[b]) for i, a in enumerate(words) for b in words[i + 1:]
+            if abs(len(a) - len(b)) < 2 and one_change(a, b)]
+    assert rows_of(plans.spelling_variants(spark, tables)) == sorted(want, key=repr) != []
+
+
+def test_spelling_variants_of_short_and_repetitive_words(spark):
+    words = ["a", "é", "ab", "ba", "aa", "aaa", "aab", "🎉", "x🎉"]
+    df = spark.createDataFrame([(word, i) for i, word in enumerate(words)], "word string, n long")
+    want = {tuple(sorted(pair)) for pair in combinations(words, 2) if one_change(*pair)}
+    rows = spelling.spelling_variants(df).collect()
+    assert {(r.word_a, r.word_b) for r in rows} == want and len(rows) == len(want)
+    assert all((words[r.n_a], words[r.n_b]) == (r.word_a, r.word_b) for r in rows)
