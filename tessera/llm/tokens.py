@@ -6,7 +6,8 @@ next bits form the second level, and so on. A directory counts the marks before
 RANK_STEP ids, so the place of an id's next chunk follows from one count and a few bits.
 
 A file is a Parquet row per block with the columns of ``BLOCKS``. Shards are numbered in
-ascending order of doc_id, blocks within a shard too, and a document never crosses blocks.
+ascending order of doc_id; a block's ``before`` counts the ids of earlier blocks in its shard.
+A document never crosses blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -27,10 +28,11 @@ from tessera.llm import text as tx
 CHUNK_BITS = 8
 BLOCK_BYTES = 3 << 20
 WORDS_AT_ONCE = 500
+REMEMBERED = 900_000  # words, about 150 MB in each Python worker
 SPACE = "Ġ"  # how byte-level vocabularies write a space
 RANK_STEP = 512
 LEVELS = "levels array<struct<chunks:binary,more:binary,ranks:binary>>"
-BLOCKS = f"shard int, block int, doc_ids array<long>, ends array<long>, {LEVELS}"
+BLOCKS = f"shard int, before long, doc_ids array<long>, ends array<long>, {LEVELS}"
 _LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 
 # A space between two characters that are not white space starts a token in byte-level
@@ -93,11 +95,10 @@ class WordEncoder:
 
     def __init__(self, model: str):
         self.library = Tokenizer.from_str(model)
-        self.library.encode_special_tokens = True
         pieces = sorted((i, piece) for piece, i in self.library.get_vocab().items())
         self.opens_word = np.zeros(pieces[-1][0] + 1, dtype=bool)
         self.opens_word[[i for i, piece in pieces if piece.startswith(SPACE)]] = True
-        self.remembered = tx.Memory(self._encode, 300_000)
+        self.remembered = tx.Memory(self._encode, REMEMBERED)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         encode = lambda texts: [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -127,16 +128,16 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, fo
     """Encode every whole text, append ``end_id`` to each and write all ids to a new folder.
 
     Documents stand in ascending order of doc_id, null first and repeated ids by their
-    text. Null and empty texts have the end id alone. Names of special tokens in a text are
-    ordinary text. Other columns are not read. ``tokenizer_file`` is a byte-level
+    text. Null and empty texts have the end id alone. The name of a special token in a text gives
+    that token, as the library has it. Other columns are not read. ``tokenizer_file`` is a byte-level
     tokenizers file; the calling process reads it and sends it to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         model = file.read()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered = _encoder(model).remembered
-        for block, part in enumerate(tx.chunks(batches, size=BLOCK_BYTES)):
+        remembered, before = _encoder(model).remembered, 0
+        for part in tx.chunks(batches, size=BLOCK_BYTES):
             words, chosen, bounds = tx.split_words(part["text"], UNSAFE, cut_at_spaces)
             # A text's first part has no space before it, all others have one.
             filled = np.flatnonzero(np.diff(bounds))
@@ -148,10 +149,11 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, fo
             ends = np.concatenate([[0], np.cumsum(counts)])[bounds[1:]]
             ids = np.insert(ids, ends, end_id)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([block], pa.int32()),
+                [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([before], pa.int64()),
                  pa.array([part["doc_id"].to_pylist()], pa.list_(pa.int64())),
                  pa.array([ends + np.arange(1, len(ends) + 1)], pa.list_(pa.int64())),
-                 pa.array([pack(ids)], pa.list_(_LEVEL))], ["shard", "block", "doc_ids", "ends", "levels"])
+                 pa.array([pack(ids)], pa.list_(_LEVEL))], ["shard", "before", "doc_ids", "ends", "levels"])
+            before += len(ids)
 
     (documents.select(F.col("doc_id").cast("long"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -168,10 +170,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before, total = {}, 0
     for shard, n in sizes:
         before[shard], total = total, total + n
-    in_shard = F.sum(F.element_at("ends", -1)).over(
-        Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    starts = blocks.select("shard", "block", F.coalesce(in_shard, F.lit(0)).alias("offset"))
-
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
@@ -180,9 +178,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 starts = np.concatenate([[0], ends[:-1]])
                 checks = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["offset"] + before[row["shard"]]),
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["before"] + before[row["shard"]]),
                      pa.array(ends - starts), pa.array(checks, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (blocks.join(starts, ["shard", "block"])
-            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    return blocks.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
