@@ -35,23 +35,30 @@ EDGE_LINE = (f"\\A[{WHITESPACE_CLASS}]*({INTEGER_FIELD})[{WHITESPACE_CLASS}]+"
              f"({INTEGER_FIELD})[{WHITESPACE_CLASS}]*\\z")
 
 
-def _fields(lines: DataFrame) -> DataFrame:
-    """Non-comment lines with their two integer fields as text ('' when malformed)."""
-    return skip_comment_lines(lines).select(
-        *LINE_KEYS, "line",
-        F.regexp_extract("line", EDGE_LINE, 1).alias("_from"),
-        F.regexp_extract("line", EDGE_LINE, 2).alias("_to"))
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Non-comment lines with their two integers as text, ``#FROM TO``, or unchanged when malformed.
+
+    Only a parsed line starts with ``#``, since comments are gone. Matching is the costly part:
+    as the value of a generator it happens once, however many expressions use it.
+    """
+    matched = F.regexp_replace("line", EDGE_LINE, "#$1 $2")
+    return skip_comment_lines(lines).select(*LINE_KEYS, "line", F.explode(F.array(matched)).alias("_pair"))
+
+
+def _ids() -> list[F.Column]:
+    """Both integers, null where they are outside of the signed 64-bit range."""
+    return [F.substring_index("_pair", " ", 1).substr(F.lit(2), F.length("_pair")).try_cast("bigint"),
+            F.substring_index("_pair", " ", -1).try_cast("bigint")]
 
 
 def _well_formed() -> F.Column:
-    """Both fields present and within the signed 64-bit range."""
-    return ((F.col("_from") != "") & F.col("_from").try_cast("bigint").isNotNull()
-            & F.col("_to").try_cast("bigint").isNotNull())
+    """Both integers present and within range."""
+    return F.col("_pair").startswith("#") & _ids()[0].isNotNull() & _ids()[1].isNotNull()
 
 
 def check_link_lines(lines: DataFrame) -> DataFrame:
     """Non-comment lines that are not two 64-bit integers: crawl_file, line_no, line."""
-    return _fields(lines).where(~_well_formed()).select(*LINE_KEYS, "line")
+    return _parsed(lines).where(~_well_formed()).select(*LINE_KEYS, "line")
 
 
 def parse_link_lines(lines: DataFrame) -> DataFrame:
@@ -59,10 +66,10 @@ def parse_link_lines(lines: DataFrame) -> DataFrame:
     error = F.raise_error(F.concat(F.lit("malformed edge-list line in "), F.col("crawl_file"),
                                    F.lit(" line "), F.col("line_no").cast("string"),
                                    F.lit(": '"), F.col("line"), F.lit("'")))
-    ok = _well_formed()
     # A filter, unlike a column, is evaluated whatever the caller reads.
-    return _fields(lines).where(F.when(ok, F.lit(True)).otherwise(error)).select(
-        *LINE_KEYS, F.col("_from").cast("bigint").alias("src"), F.col("_to").cast("bigint").alias("dst"))
+    src, dst = _ids()
+    return _parsed(lines).where(F.when(_well_formed(), F.lit(True)).otherwise(error)).select(
+        *LINE_KEYS, src.alias("src"), dst.alias("dst"))
 
 
 def links(lines: DataFrame) -> DataFrame:
