@@ -23,7 +23,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Remove runs of lines that occurred earlier; n_chars follows the shorter text."""
-    cleaned = lines.remove_repeated_lines(docs).select(docs.columns)
+    # The operator's counts come last and may share a name with a column of the documents.
+    cleaned = lines.remove_repeated_lines(docs)
+    cleaned = cleaned.toDF(*docs.columns, "", " ").select(docs.columns)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

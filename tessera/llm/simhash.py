@@ -105,7 +105,8 @@ def part_costs(rows: int, ones: np.ndarray, group: list[int], distance: int) ->
 
 def plan_search(rows: int, both: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
     """The cheapest (bits, threshold) parts that together find every link."""
-    ones = np.diag(both) / max(rows, 1)
+    rows = max(rows, 1)  # without rows every search would cost nothing, even one with a million probes
+    ones = np.diag(both) / rows
     best = None
     for parts in range(1, distance + 2):
         groups = group_bits(rows, both, parts)
