@@ -59,6 +59,9 @@ ROMAN_NUMERAL_PATTERN = (
 ASCII_PUNCTUATION = string.punctuation
 ASCII_DIGITS = string.digits
 
+# A run of ASCII punctuation and white space.
+SEPARATOR_PATTERN = f"[{WHITESPACE_CLASS}{_char_class(ASCII_PUNCTUATION)}]+"
+
 
 def lowercase(c: Column) -> Column:
     """Full Unicode lower-casing."""

@@ -25,11 +25,11 @@ from tessera.session import fresh_work_dir
 WORTHWHILE = 0.05
 
 
-class _Steps:
+class Steps:
     """Writes each step's table to a folder of its own and reads it back."""
 
-    def __init__(self, spark):
-        self.spark, self.folder, self.numbers = spark, fresh_work_dir(spark, "strong-components"), count()
+    def __init__(self, spark, name: str):
+        self.spark, self.folder, self.numbers = spark, fresh_work_dir(spark, name), count()
 
     def __call__(self, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{next(self.numbers)}"
@@ -44,7 +44,7 @@ class _Chains:
     disappear. A run that closes on itself is a component of its own.
     """
 
-    def __init__(self, edges: DataFrame, save: _Steps):
+    def __init__(self, edges: DataFrame, save: Steps):
         self.edges, self.save = edges, save
         degrees = save(edges.groupBy(F.col("dst").alias("page")).agg(
             F.count(F.lit(1)).alias("n"), F.min("src").alias("before")))
@@ -97,7 +97,7 @@ class _Chains:
         return self.save(found if self.closed is None else found.union(self.closed))
 
 
-def _spread(edges: DataFrame, save: _Steps) -> tuple[DataFrame, DataFrame]:
+def _spread(edges: DataFrame, save: Steps) -> tuple[DataFrame, DataFrame]:
     """Components found by spreading labels along all links once, and the links that are left.
 
     Every page takes the greatest label among the pages that lead to it. Of the pages with one
@@ -128,7 +128,7 @@ def _spread(edges: DataFrame, save: _Steps) -> tuple[DataFrame, DataFrame]:
     return reached.withColumnRenamed("colour", "component"), rest
 
 
-def _solve(edges: DataFrame, save: _Steps) -> DataFrame:
+def _solve(edges: DataFrame, save: Steps) -> DataFrame:
     """page and component, any one of its pages, for the pages of all components but those of one page."""
     flip = lambda links: links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     n = edges.select("src").union(edges.select("dst")).distinct().count()
@@ -149,7 +149,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Two pages are in one component if links lead from each to the other. Repeated links and
     links of a page to itself make no difference.
     """
-    save = _Steps(edges.sparkSession)
+    save = Steps(edges.sparkSession, "strong-components")
     edges = save(edges.distinct())
     solved = _solve(save(edges.where("src <> dst")), save)
     least = solved.groupBy("component").agg(F.min("page").alias("least"))

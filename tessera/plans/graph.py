@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.text import TOKEN_PATTERN
+from tessera.operators import bow_tie, compact_links
 from tessera.operators import graph as gr
 from tessera.operators import similar_pages as similar
 from tessera.operators import strong_components as components
@@ -86,6 +87,17 @@ def approx_page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results (tables without malformed lines) ---
 
+def web_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bow_tie.bow_tie(_links(spark, tables_dir))
+
+
+def compact_in_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the reversed link graph to a compact store in a new work folder and read it back."""
+    store = fresh_work_dir(spark, "compact-in-links")
+    compact_links.write_compact(gr.in_link_chunks(_links(spark, tables_dir)), store)
+    return compact_links.read_compact(spark, store)
+
+
 SKIP_COMMENT_LINES_SQL = (
     "SELECT crawl_file, line_no, line FROM link_lines WHERE NOT starts_with(line, '#')"
 )

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import NUMERAL, TOKEN_PATTERN, WHITESPACE_CLASS
-from tessera.operators import genre_model, spelling
+from tessera.functions.text import NUMERAL, SEPARATOR_PATTERN, TOKEN_PATTERN, WHITESPACE_CLASS
+from tessera.operators import films, genre_model, spelling
 from tessera.operators import keywords as kw
 from tessera.plans.jobs import top_keywords_job
 from tessera.session import fresh_work_dir
@@ -71,6 +71,10 @@ def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling.spelling_variants(words)
 
 
+def merge_repeated_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return films.merge_repeated_films(read_table(spark, tables_dir, "movies"), read_table(spark, tables_dir, "stop_words"))
+
+
 def genre_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kw.genre_word_pairs(*_catalogue(spark, tables_dir))
 
@@ -218,6 +222,19 @@ TOP_KEYWORDS_SQL = (
     "word ASC) AS rank FROM (" + KEYWORD_COUNTS_SQL + ")) WHERE rank <= 10"
 )
 
+MERGE_REPEATED_FILMS_SQL = (
+    "WITH parts AS (SELECT *, regexp_extract(title, '" + films.TRAILING_WORD + "', ['head', 'word', 'rest']) AS p FROM movies), "
+    "forms AS (SELECT movie_id, title, genres, nullif(trim(regexp_replace(lower(CASE WHEN p.word <> '' AND lower(p.word) IN "
+    "(SELECT word FROM stop_words WHERE word IS NOT NULL) THEN p.word || ' ' || p.head || ' ' || p.rest ELSE title END), '"
+    + SEPARATOR_PATTERN + "', ' ', 'g')), '') AS form FROM parts), "
+    "films AS (SELECT *, min(movie_id) OVER (PARTITION BY form, CASE WHEN form IS NULL THEN movie_id END) AS film_id FROM forms), "
+    "pieces AS (SELECT DISTINCT film_id, unnest(string_split(genres, '|')) AS piece FROM films "
+    "WHERE genres <> '(no genres listed)') "
+    "SELECT film_id, any_value(title) FILTER (movie_id = film_id) AS title, count(*) AS entries, "
+    "coalesce((SELECT list(piece ORDER BY piece) FROM pieces WHERE pieces.film_id = films.film_id), []) AS genres "
+    "FROM films GROUP BY film_id"
+)
+
 STOP_WORD_UNION_SQL = (
     "SELECT DISTINCT word FROM stop_words WHERE lang IN ('english', 'italian', 'french') "
     "AND word IS NOT NULL"

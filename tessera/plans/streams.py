@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import keywords as kw
 from tessera.session import fresh_work_dir
 from tessera.sources.tables import read_table
-from tessera.streaming import jobs
+from tessera.streaming import growing_labels, jobs
 
 
 def table_glob(tables_dir: str, name: str) -> str:
@@ -61,3 +61,10 @@ def stream_knn_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = read_table(spark, tables_dir, "specimens")
     _await(jobs.start_knn_classify(spark, table_glob(tables_dir, "specimens"), train, work))
     return jobs.knn_classify_result(spark, work)
+
+
+def stream_knn_growing_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-knn-growing-labels")
+    field = read_table(spark, tables_dir, "field_specimens")
+    _await(growing_labels.start_growing_labels(spark, table_glob(tables_dir, "specimens"), field, work))
+    return growing_labels.growing_labels_result(spark, work)
