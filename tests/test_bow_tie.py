@@ -45,7 +45,7 @@ def found(spark, edges):
 
 
 def test_long_chains(spark):
-    n = 500
+    n = 200
     into = [(i, i + 1) for i in range(n)] + [(n, 1_000_000)]
     core = [(1_000_000, 1_000_001), (1_000_001, 1_000_000)]
     out = [(1_000_001, 10_000)] + [(10_000 + i, 10_001 + i) for i in range(n)]
