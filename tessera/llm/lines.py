@@ -17,6 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from tessera.llm import text as tx
 from tessera.llm.repeats import attach
+from tessera.session import fresh_work_dir
 
 
 def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +50,10 @@ def _repeated_pairs(documents: DataFrame) -> DataFrame:
     """(doc_id, line) of every line that, with the next one, has the same bytes as an earlier pair."""
     pairs = documents.mapInArrow(_pairs, "key long, doc_id long, line long").where("doc_id IS NOT NULL")
     again = pairs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    likely = pairs.join(again, "key").select("doc_id", "line")
+    # Both uses below read the places from the shared folder, so that pairs are shuffled once.
+    spark, folder = documents.sparkSession, fresh_work_dir(documents.sparkSession, "line-pairs")
+    pairs.join(again, "key").select("doc_id", "line").write.parquet(folder)
+    likely = spark.read.parquet(folder)
     first = (attach(documents, likely, "line").where("places IS NOT NULL")
              .mapInArrow(_contents, "doc_id long, line long, content string")
              .groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("place")).select("place.*"))
