@@ -25,8 +25,11 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.operators.ranking import top_n_per_group
 from tessera.session import checkpoint_root
@@ -39,6 +42,11 @@ SWEEP_KS = (1, 3, 5, 7, 15)
 # Training rows per k-d tree leaf unless a caller asks otherwise.
 DEFAULT_LEAF_ROWS = 2048
 
+# Queries that meet a leaf in one task; more of them are dealt to several tasks.
+QUERY_BLOCK = 20_000
+# Distances computed at once, so that they stay in the processor's cache.
+_DISTANCES_AT_ONCE = 1 << 17
+
 # Rank accuracy of the split medians (1/10000 of a node's rows); medians only
 # shape the tree, so their accuracy never affects results.
 _QUANTILE_ACCURACY = 10_000
@@ -157,6 +165,31 @@ def _pick(values: Sequence[Column], index: Column) -> Column:
     return out
 
 
+def points_of(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """One row of coordinates per row of the table."""
+    return np.column_stack([table[c].to_numpy() for c in columns])
+
+
+def near_pairs(points: np.ndarray, rows: np.ndarray, limit: np.ndarray,
+               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Indexes of points and rows that may be among the ``k`` nearest, and their distances.
+
+    A point's rows beyond its limit or its k-th distance are left out; ties with either stay.
+    ``limit`` is lowered to the k-th distance where that is less.
+    """
+    found = []
+    step = max(1, _DISTANCES_AT_ONCE // max(len(rows), 1))
+    for start in range(0, len(points), step):
+        part, bound = points[start:start + step], limit[start:start + step]
+        # Summed in the order of features, as _distance does, for the same last bit.
+        distance = np.sqrt(reduce(np.add, [np.square(part[:, d, None] - rows[:, d]) for d in range(rows.shape[1])]))
+        if len(rows) >= k:
+            np.fmin(bound, np.partition(distance, k - 1, axis=1)[:, k - 1], out=bound)
+        point, row = np.nonzero(~(distance > bound[:, None]))
+        found.append((point + start, row, distance[point, row]))
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
 class NeighbourIndex:
     """A k-d tree over the scaled training rows of every scope, searched exactly.
 
@@ -300,6 +333,34 @@ class NeighbourIndex:
         return top_n_per_group(scored, qkey, [F.col("distance").asc(), F.col("train_id").asc()],
                                self.k).drop("rank")
 
+    def _rank_leaves(self, probes: DataFrame) -> DataFrame:
+        """As ``_rank``, for leaves of a tree and probes with a ``_limit`` on the distance.
+
+        Each leaf meets its queries in blocks, and only rows near enough leave the task, so
+        the pairs that are compared are never sorted or written.
+        """
+        k, leaf, qkey = self.k, [*self.scope, "_node"], self.scope + ["query_id"]
+        q, t = [f"_q{i}" for i in range(self.nf)], [f"_t{i}" for i in range(self.nf)]
+        blocks = probes.groupBy(*leaf).agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).alias("_blocks"))
+        rows = self.rows.join(blocks, leaf).withColumn(
+            "_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))).drop("_blocks")
+        dealt = probes.join(blocks, leaf).withColumn("_block", F.pmod(F.xxhash64("query_id"), F.col("_blocks"))).drop("_blocks")
+
+        def search(rows: pa.Table, probes: pa.Table) -> pa.Table:
+            point, row, distance = near_pairs(points_of(probes, q), points_of(rows, t),
+                                              probes["_limit"].to_numpy().copy(), k)
+            return pa.table([*probes.select(qkey).take(point).columns,
+                             *rows.select(["train_id", "train_species"]).take(row).columns, pa.array(distance)],
+                            names=[*qkey, "train_id", "train_species", "distance"])
+
+        schema = StructType([*[probes.schema[c] for c in qkey], self.rows.schema["train_id"],
+                             self.rows.schema["train_species"]]).add("distance", "double")
+        # Little data means much work here, so small partitions must not be put together.
+        key, parts = [*leaf, "_block"], int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        near = (rows.repartition(parts, *key).groupBy(*key)
+                .cogroup(dealt.repartition(parts, *key).groupBy(*key)).applyInArrow(search, schema))
+        return top_n_per_group(near, qkey, [F.col("distance").asc(), F.col("train_id").asc()], k).drop("rank")
+
     def search(self, queries: DataFrame, record_levels: bool = False) -> DataFrame:
         """The k nearest training rows of every query within its scope.
 
@@ -323,15 +384,15 @@ class NeighbourIndex:
             return self._rank(probes, broadcast_rows=not scope)
         points = points.checkpoint()
         located = self._own_leaf(points).checkpoint()
-        first = self._rank(located.drop("_ub"))
+        margin = lambda bound: F.coalesce(bound * (1 + 1e-12) + 1e-12, F.lit(float("inf")))
+        first = self._rank_leaves(located.withColumn("_limit", margin(F.col("_ub"))))
         bound = first.groupBy(*qkey).agg(
             F.when(F.count(F.lit(1)) >= k, F.max("distance")).alias("_u"))
         # The tighter of the own-leaf bound and the path bound; rows tied with
         # it must be found too, and the margin covers rounding.
         tightest = F.least(F.col("_u"), F.col("_ub"))
-        limit = F.coalesce(tightest * (1 + 1e-12) + 1e-12, F.lit(float("inf")))
         frontier = located.join(bound, qkey, "left").select(
-            *qkey, *q, limit.alias("_limit"), F.lit(1).cast("long").alias("_node")).checkpoint()
+            *qkey, *q, margin(tightest).alias("_limit"), F.lit(1).cast("long").alias("_node")).checkpoint()
         box = [F.col(f"_lo{i}") for i in range(nf)], [F.col(f"_hi{i}") for i in range(nf)]
         for _ in range(self.depth):
             known = frontier.join(self._nodes(), [*scope, "_node"])
@@ -345,7 +406,7 @@ class NeighbourIndex:
         if record_levels:
             self.searched_leaves = frontier.count()
             self.n_queries = points.count()
-        return self._rank(frontier.select(*qkey, *q, "_node"))
+        return self._rank_leaves(frontier)
 
 
 def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int,
