@@ -194,6 +194,16 @@ def test_lots_merge_in_any_order_and_over_restarts(spark, odd, scratch):
     assert results[0] == results[1] and len(results[0]) == 4 * field.select(nb.ID).distinct().count()
 
 
+@pytest.mark.parametrize("small", [0, 30, 2048])
+def test_lots_that_arrive_together_rank_as_in_brute_force(spark, sf001, scratch, small):
+    """Lots with a tree each, lots searched in groups, and both; the second delivery repeats every lot."""
+    specimens, field = read_table(spark, sf001, "specimens"), read_table(spark, sf001, "field_specimens")
+    merged = MergedRanking(field, f"{scratch}/m")
+    merged.add_lots(specimens.where("lot < 'L000-00002'"), small)
+    merged.add_lots(specimens, small)
+    assert_same(merged.ranking(), sf001, plans.KNN_MERGE_LOTS_SQL)
+
+
 @pytest.mark.parametrize("bad", [None, float("nan")])
 def test_bad_measurement_in_a_file_of_unlabelled_rows_fails(spark, sf001, scratch, bad):
     good = read_table(spark, sf001, "specimens")
