@@ -15,3 +15,7 @@ def small_blocks(monkeypatch):
 
 def test_outliers(spark, sf001, small_blocks):
     assert_same(plans.knn_classify_outliers(spark, sf001), sf001, plans.KNN_CLASSIFY_OUTLIERS_SQL)
+
+
+def test_suspect_labels(spark, sf001, small_blocks):
+    assert_same(plans.suspect_labels(spark, sf001), sf001, plans.SUSPECT_LABELS_SQL)
