@@ -4,7 +4,8 @@ import pytest
 
 from tessera.operators import neighbours as nb
 from tessera.plans import neighbours as plans
-from tests.oracle import assert_same
+from tessera.sources.tables import read_table
+from tests.oracle import assert_same, rows_of
 
 
 @pytest.fixture()
@@ -19,3 +20,9 @@ def test_outliers(spark, sf001, small_blocks):
 
 def test_suspect_labels(spark, sf001, small_blocks):
     assert_same(plans.suspect_labels(spark, sf001), sf001, plans.SUSPECT_LABELS_SQL)
+
+
+def test_accuracy_of_hidden_labels(spark, sf001, small_blocks):
+    labelled = read_table(spark, sf001, "specimens").where("species IS NOT NULL")
+    parts = labelled.where("specimen_id % 10 <> 0"), labelled.where("specimen_id % 10 = 0")
+    assert rows_of(nb.holdout_accuracy(*parts)) == rows_of(nb.holdout_accuracy(*parts, points_per_cell=2048))
