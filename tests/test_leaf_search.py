@@ -4,6 +4,7 @@ import pytest
 
 from tessera.operators import neighbours as nb
 from tessera.plans import neighbours as plans
+from tessera.plans import streams
 from tessera.sources.tables import read_table
 from tests.oracle import assert_same, rows_of
 
@@ -22,6 +23,10 @@ def test_suspect_labels(spark, sf001, small_blocks):
     assert_same(plans.suspect_labels(spark, sf001), sf001, plans.SUSPECT_LABELS_SQL)
 
 
+def test_growing_labels(spark, sf001, small_blocks):
+    assert_same(streams.stream_knn_growing_labels(spark, sf001), sf001, plans.FIELD_SPECIES_SQL)
+
+
 def test_accuracy_of_hidden_labels(spark, sf001, small_blocks):
     labelled = read_table(spark, sf001, "specimens").where("species IS NOT NULL")
     parts = labelled.where("specimen_id % 10 <> 0"), labelled.where("specimen_id % 10 = 0")
