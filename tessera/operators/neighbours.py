@@ -345,6 +345,8 @@ class NeighbourIndex:
         rows = self.rows.join(blocks, leaf).withColumn(
             "_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))).drop("_blocks")
         dealt = probes.join(blocks, leaf).withColumn("_block", F.pmod(F.xxhash64("query_id"), F.col("_blocks"))).drop("_blocks")
+        # Queries and rows may come from one table; new names keep its columns apart.
+        dealt = dealt.toDF(*dealt.columns)
 
         def search(rows: pa.Table, probes: pa.Table) -> pa.Table:
             point, row, distance = near_pairs(points_of(probes, q), points_of(rows, t),
