@@ -21,6 +21,9 @@ from tessera.session import fresh_work_dir
 
 LINE_KEYS = ["crawl_file", "line_no"]
 
+# Links that one task passes ranks along.
+LINKS_PER_PART = 500_000
+
 
 def skip_comment_lines(lines: DataFrame) -> DataFrame:
     """Lines whose very first character is not '#'; blank lines are kept."""
@@ -77,6 +80,15 @@ def links(lines: DataFrame) -> DataFrame:
     return parse_link_lines(lines).select("src", "dst")
 
 
+def link_counts(edges: DataFrame) -> DataFrame:
+    """How often each page links to each other page: src, dst, n.
+
+    Few links are repeated, so links are dealt out before they are counted: counting them where
+    they are read would hold nearly all links of a file in one task's memory.
+    """
+    return edges.repartition("dst", "src").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+
+
 def reverse_edges(edges: DataFrame) -> DataFrame:
     """Swap the endpoints of every link; duplicates and self-links stay."""
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -103,7 +115,7 @@ def in_link_chunks(edges: DataFrame, size: int = 10_000) -> DataFrame:
     """
     spark = edges.sparkSession
     folder = fresh_work_dir(spark, "in-links")
-    (edges.groupBy(F.col("dst").alias("page"), "src").agg(F.count(F.lit(1)).alias("n"))
+    (link_counts(edges).select(F.col("dst").alias("page"), "src", "n")
      .repartitionByRange("page", "src").withColumn("part", F.spark_partition_id()).write.parquet(folder))
     counted = spark.read.parquet(folder)
     before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
@@ -126,34 +138,56 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5)
     """The PageRank of every page: page, rank. Ranks sum to 1.
 
     Links count as often as they occur; the rank of pages without links goes to all pages
-    alike. Turns end when no rank changes by more than ``tolerance`` of itself. Each turn is
-    written to the shared checkpoint folder, so a lost executor repeats one turn at most.
+    alike. All ranks are computed anew until at most one in a hundred still changes by more than
+    ``tolerance`` of itself. What those pages gained or lost is then followed along their links
+    alone, as small groups of pages that link to one another settle much later than the rest.
+
+    Links stay where they are between turns, dealt out by their source; only ranks move. Each
+    turn is written to the shared checkpoint folder, so a lost executor repeats one turn at most.
     """
     spark = edges.sparkSession
     folder = fresh_work_dir(spark, "page-rank")
-    counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    totals = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    (counted.join(totals, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("share"))
+    counted = link_counts(edges)
+    totals = counted.groupBy("src").agg(F.sum("n").alias("out"))
+    (counted.join(totals, "src").select("src", "dst", (damping * F.col("n") / F.col("out")).alias("share"))
      .write.parquet(f"{folder}/shares"))
     shares = spark.read.parquet(f"{folder}/shares")
     pages = (shares.select(F.col("src").alias("page"), F.lit(True).alias("linking"))
              .union(shares.select("dst", F.lit(False))).groupBy("page").agg(F.max("linking").alias("linking")))
     pages.write.parquet(f"{folder}/pages")
     pages = spark.read.parquet(f"{folder}/pages")
-    m = pages.count()
-    ranks, turn, change = pages.withColumn("rank", F.lit(1.0 / max(m, 1))), 0, 1.0
-    idle = ranks.where("NOT linking").agg(F.sum("rank")).first()[0] or 0.0
-    while m and change > tolerance:
-        received = (shares.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
-                    .groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("share")).alias("received")))
-        rank = ((1 - damping) / m + damping * (F.coalesce("received", F.lit(0.0)) + idle / m))
-        (ranks.withColumnRenamed("rank", "old").join(received, "page", "left")
-         .select("page", "linking", "old", rank.alias("rank")).write.parquet(f"{folder}/{turn}"))
-        ranks, turn = spark.read.schema("page long, linking boolean, old double, rank double").parquet(f"{folder}/{turn}"), turn + 1
-        change, idle = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
-                                 F.coalesce(F.sum(F.when(~F.col("linking"), F.col("rank"))), F.lit(0.0))).first()
-        ranks = ranks.drop("old")
-    return ranks.select("page", "rank")
+    m, idle = pages.agg(F.count(F.lit(1)), F.count_if(~F.col("linking"))).first()
+    if not m:
+        return pages.select("page", F.lit(0.0).alias("rank"))
+    parts = 1 + shares.count() // LINKS_PER_PART
+    placed = shares.repartition(parts, "src").sortWithinPartitions("src").persist()
+    passed_on = lambda sent: (placed.join(sent.toDF("src", "sent"), "src").groupBy(F.col("dst").alias("page"))
+                              .agg(F.sum(F.col("sent") * F.col("share")).alias("received")))
+    try:
+        ranks, turn, changing, idle = pages.withColumn("rank", F.lit(1.0 / m)), 0, m, idle / m
+        change = F.col("rank") - F.col("old")
+        moved = F.abs(change) > tolerance * F.col("rank")
+        while changing > m // 100:
+            rank = (1 - damping + damping * idle) / m + F.coalesce("received", F.lit(0.0))
+            (ranks.select("page", "linking", F.col("rank").alias("old"))
+             .join(passed_on(ranks.select("page", "rank").repartition(parts, "page")), "page", "left")
+             .select("page", "linking", "old", rank.alias("rank")).write.parquet(f"{folder}/{turn}"))
+            ranks, turn = spark.read.schema("page long, linking boolean, old double, rank double").parquet(f"{folder}/{turn}"), turn + 1
+            changing, idle = ranks.agg(F.count_if(moved), F.coalesce(F.sum(F.when(~F.col("linking"), F.col("rank"))), F.lit(0.0))).first()
+        news, later = ranks.where(moved).select("page", change.alias("received")), turn
+        while not news.isEmpty():
+            (passed_on(news).where(F.abs("received") > tolerance * (1 - damping) / m)
+             .coalesce(1 + parts // 10).write.parquet(f"{folder}/{turn}"))
+            news, turn = spark.read.schema("page long, received double").parquet(f"{folder}/{turn}"), turn + 1
+    finally:
+        placed.unpersist()
+    ranks = ranks.select("page", "rank")
+    if later < turn:
+        late = (spark.read.schema("page long, received double").parquet(*(f"{folder}/{i}" for i in range(later, turn)))
+                .groupBy("page").agg(F.sum("received").alias("late")))
+        ranks = ranks.join(late, "page", "left").select("page", (F.col("rank") + F.coalesce("late", F.lit(0.0))).alias("rank"))
+    # Pages without links passed nothing on of late, which would have raised or lowered all ranks alike.
+    return ranks.select("page", (F.col("rank") / F.lit(ranks.agg(F.sum("rank")).first()[0])).alias("rank"))
 
 
 def partial_out_link_lists(edges_with_origin: DataFrame) -> DataFrame:

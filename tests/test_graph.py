@@ -1,5 +1,6 @@
 """The link-reversal job: golden edge list, malformed lines, DuckDB statements, laws, plans."""
 
+import os
 from collections import Counter
 from itertools import combinations
 
@@ -123,6 +124,21 @@ def test_page_rank_solves_the_equations(spark):
     assert gr.page_rank(spark.createDataFrame([], "src long, dst long")).count() == 0
 
 
+def test_page_rank_follows_late_changes_alone(spark, monkeypatch, scratch):
+    # Pages 0 and 1 link to each other only and settle slowly; the others settle at once.
+    links = [(0, 1), (1, 0), (5, 0)] + [(s, 2 + (s + i) % 998) for s in range(2, 1000) for i in (1, 7, 50, 300)]
+    monkeypatch.setattr(gr, "fresh_work_dir", lambda spark, name: f"{scratch}/{name}")
+    rank = {r.page: r["rank"] for r in gr.page_rank(spark.createDataFrame(links, "src long, dst long")).collect()}
+    out = Counter(s for s, _ in links)
+    received = Counter()
+    for s, d in links:
+        received[d] += rank[s] / out[s]
+    assert sum(rank.values()) == pytest.approx(1)
+    assert all(rank[p] == pytest.approx(0.15 / 1000 + 0.85 * received[p], rel=1e-3) for p in rank) and len(rank) == 1000
+    last = max(int(name) for name in os.listdir(f"{scratch}/page-rank") if name.isdigit())
+    assert last > 20 and spark.read.parquet(f"{scratch}/page-rank/{last - 1}").count() <= 2
+
+
 def test_similar_pages_are_exact_and_nearly_all_found(spark, sf001):
     found = {(r.page_a, r.page_b): (r.shared, r.similarity) for r in plans.similar_pages(spark, sf001).collect()}
     sources = {}
