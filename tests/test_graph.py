@@ -139,6 +139,18 @@ def test_page_rank_follows_late_changes_alone(spark, monkeypatch, scratch):
     assert last > 20 and spark.read.parquet(f"{scratch}/page-rank/{last - 1}").count() <= 2
 
 
+def test_pages_that_share_one_busy_page_are_not_compared(spark):
+    links = [(page, 0) for page in range(1, 2001)] + [(page, -page) for page in range(1, 2001)]
+    links += [(2001, 0), (2001, -1)]
+    found = gr_similar.candidates(spark.createDataFrame(links, "page long, src long")).collect()
+    assert [(r.page_a, r.page_b) for r in found] == [(1, 2001)]
+
+
+def test_hubs_have_the_same_candidates(spark):
+    links = spark.createDataFrame([(page, src) for page in (1, 2) for src in range(50)], "page long, src long")
+    assert [tuple(r) for r in gr_similar.candidates(links, hub=10).collect()] == [(1, 50, 2, 50)]
+
+
 def test_similar_pages_are_exact_and_nearly_all_found(spark, sf001):
     found = {(r.page_a, r.page_b): (r.shared, r.similarity) for r in plans.similar_pages(spark, sf001).collect()}
     sources = {}
