@@ -81,12 +81,8 @@ def links(lines: DataFrame) -> DataFrame:
 
 
 def link_counts(edges: DataFrame) -> DataFrame:
-    """How often each page links to each other page: src, dst, n.
-
-    Few links are repeated, so links are dealt out before they are counted: counting them where
-    they are read would hold nearly all links of a file in one task's memory.
-    """
-    return edges.repartition("dst", "src").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    """How often each page links to each other page: src, dst, n."""
+    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
