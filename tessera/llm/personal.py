@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import text as tx
@@ -35,6 +35,8 @@ CONTEXT_CHARS = 80
 NEIGHBOURS = 10
 MIN_CONTEXTS = 3
 MAX_UNKNOWN_BITS = 1.0
+# One in so many places is noted early on, to tell the most frequent terms.
+NOTED_PLACES = 16
 
 
 def mail_addresses(text: str) -> list[Span]:
@@ -82,14 +84,15 @@ def nearby_terms(rest: str, entity: Span) -> list[tuple[str, int, int]]:
 NEARBY = "nearby array<struct<entity:long,context:long,term:long,place:long,start:long,end:long>>"
 _SPAN = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
 _TERM = [(c, pa.int64()) for c in ("entity", "context", "term", "place", "start", "end")]
+NOTED = "noted array<struct<term:long,place:long>>"
 
 
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
-def term_places(rests: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every term of some texts, and one of the term with its neighbours.
+def term_places(rests: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every term of some texts, one of the term with its neighbours, and texts' bounds.
 
     Copies of a passage have equal places, but for terms near its ends.
     """
@@ -102,35 +105,59 @@ def term_places(rests: list[str]) -> tuple[np.ndarray, np.ndarray]:
     spaced = np.zeros(len(terms) + NEIGHBOURS * (len(found) + 1), np.uint64)
     spaced[at] = terms.view(np.uint64)
     places = tx.window_hashes(spaced, 2 * NEIGHBOURS + 1)[at - NEIGHBOURS].view(np.int64)
-    return terms, places
+    return terms, places, np.append(0, np.cumsum(sizes))
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in tx.chunks(batches):
-        entities, nearby = [], []
-        for text in tx.strings(part["text"]):
-            spans = labelled_entities(text)
-            terms, rest = [], blank(text, spans)
-            places = dict(zip((m.start() for m in TERM.finditer(rest)), term_places([rest])[1].tolist())) if spans else {}
+        texts = tx.strings(part["text"])
+        found = [labelled_entities(text) for text in texts]
+        rests = [blank(text, spans) for text, spans in zip(texts, found)]
+        hashes, places, bounds = term_places(rests)
+        nearby = []
+        for text, rest, spans, first, last in zip(texts, rests, found, bounds, bounds[1:]):
+            terms = []
+            at = dict(zip((m.start() for m in TERM.finditer(rest)), places[first:last].tolist())) if spans else {}
             for span in spans:
                 value = _hash(text[span[1]:span[2]].lower())
                 near = nearby_terms(rest, span)
                 context = _hash(" ".join(term for term, _, _ in near))
-                terms += [{"entity": value, "context": context, "term": _hash(term), "place": places[start],
+                terms += [{"entity": value, "context": context, "term": _hash(term), "place": at[start],
                            "start": start, "end": end} for term, start, end in near]
-            entities.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
             nearby.append(terms)
+        entities = [[{"kind": k, "start": s, "end": e} for k, s, e in spans] for spans in found]
+        noted = np.flatnonzero(places % NOTED_PLACES == 0)
+        pairs = pa.StructArray.from_arrays([pa.array(hashes[noted]), pa.array(places[noted])], ["term", "place"])
         yield pa.RecordBatch.from_arrays(
-            [part["doc_id"], pa.array(entities, pa.list_(pa.struct(_SPAN))),
-             pa.array(nearby, pa.list_(pa.struct(_TERM)))], ["doc_id", "entities", "nearby"])
+            [part["doc_id"], pa.array(entities, pa.list_(pa.struct(_SPAN))), pa.array(nearby, pa.list_(pa.struct(_TERM))),
+             pa.ListArray.from_arrays(pa.array(np.searchsorted(noted, bounds).astype(np.int32)), pairs)],
+            ["doc_id", "entities", "nearby", "noted"])
 
 
 def _all_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in tx.chunks(batches):
-        terms, places = term_places([blank(text, labelled_entities(text)) for text in tx.strings(part["text"])])
+        terms, places, _ = term_places([blank(text, labelled_entities(text)) for text in tx.strings(part["text"])])
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(places)], ["term", "place"])
 
 
+def _unknown_bits(n: Column) -> Column:
+    """What a term with ``n`` places leaves unknown of an entity that it meets in ``together`` of them."""
+    return -F.log2(F.col("together") / n)
+
+
+def possibly_disclosing(met: DataFrame, noted: DataFrame, max_unknown_bits: float) -> DataFrame:
+    """The rows of ``met`` (entity, term, together) whose term is not too frequent to disclose the entity.
+
+    ``noted`` (term, place) holds some of all places. A term has at least as many places as
+    were noted, so no row that discloses an entity is lost, while the words that make up most
+    of a corpus need not be counted in full.
+    """
+    least = (noted.join(met.select("term").distinct(), "term", "left_semi")
+             .distinct().groupBy("term").agg(F.count("*").alias("least")))
+    return (met.join(least, "term", "left")
+            .where(_unknown_bits(F.coalesce("least", F.lit(1))) <= max_unknown_bits).drop("least"))
+
+
 def find_personal_data(documents: DataFrame, min_contexts: int = MIN_CONTEXTS,
                        max_unknown_bits: float = MAX_UNKNOWN_BITS) -> DataFrame:
     """One row per document: doc_id, its entities and the disclosing terms beside them.
@@ -145,16 +172,19 @@ def find_personal_data(documents: DataFrame, min_contexts: int = MIN_CONTEXTS,
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     folder = fresh_work_dir(spark, "personal")
-    documents.mapInArrow(_scan, f"doc_id long, entities {SPANS}, {NEARBY}").write.parquet(folder)
+    documents.mapInArrow(_scan, f"doc_id long, entities {SPANS}, {NEARBY}, {NOTED}").write.parquet(folder)
     scanned = spark.read.parquet(folder)
     (scanned.select(F.explode("nearby").alias("near")).groupBy("near.entity", "near.term")
      .agg(F.count_distinct("near.context").alias("contexts"), F.count_distinct("near.place").alias("together"))
      .where(F.col("contexts") >= min_contexts).write.parquet(f"{folder}-met"))
-    met = spark.read.parquet(f"{folder}-met")
+    noted = scanned.select(F.explode("noted").alias("noted")).select("noted.*")
+    (possibly_disclosing(spark.read.parquet(f"{folder}-met"), noted, max_unknown_bits)
+     .write.parquet(f"{folder}-likely"))
+    met = spark.read.parquet(f"{folder}-likely")
     totals = (documents.select("text").mapInArrow(_all_terms, "term long, place long")
               .join(met.select("term").distinct(), "term", "left_semi")
               .distinct().groupBy("term").agg(F.count("*").alias("n")))
-    disclosing = (met.join(totals, "term").where(-F.log2(F.col("together") / F.col("n")) <= max_unknown_bits)
+    disclosing = (met.join(totals, "term").where(_unknown_bits(F.col("n")) <= max_unknown_bits)
                   .select("entity", "term"))
     terms = (scanned.select("doc_id", F.explode("nearby").alias("near"))
              .select("doc_id", "near.entity", "near.term", "near.start", "near.end")

@@ -28,6 +28,13 @@ def test_copies_do_not_hide_disclosing_terms(spark):
         (i, "Quillfeather") if i != 3 else (i,) for i in range(14)}
 
 
+def test_frequent_terms_are_not_counted_in_full(spark):
+    met = spark.createDataFrame([(1, 10, 3), (1, 11, 3), (1, 12, 3), (2, 10, 60)], "entity long, term long, together long")
+    noted = spark.createDataFrame([(10, place) for place in range(100)] + [(11, 5)] * 100, "term long, place long")
+    left = personal.possibly_disclosing(met, noted, max_unknown_bits=1.0).select("entity", "term").collect()
+    assert sorted(map(tuple, left)) == [(1, 11), (1, 12), (2, 10)]
+
+
 def test_secret_patterns_do_not_retry():
     kinds = lambda text: [kind for kind, _, _ in secrets.labelled_secrets(text)]
     assert kinds("Password: 'abcdef'") == ["assign"]
