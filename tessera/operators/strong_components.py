@@ -1,7 +1,11 @@
 """Strongly connected components of a link graph, in joins.
 
+Most links of a web graph lie within one large component. So the pages around a well linked page
+that it reaches and that reach it are first taken together as one page (see ``gather_core``), which
+moves every link a few times only. The steps after it deal with the links that are left.
+
 The plain way, spreading labels along links until nothing changes, takes a turn per link of
-the longest path. So the graph is first made smaller by ``_Chains``: a page with a single
+the longest path. So what is left is made smaller by ``_Chains``: a page with a single
 in-link lies on a round trip only if the page before it does. Runs of such pages are followed
 by doubling, 10,000 pages in 14 turns, and replaced by links from the page where they start;
 then the same is done with single out-links. Labels spread only in what is left, a core in
@@ -19,6 +23,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.graph import LINKS_PER_PART
 from tessera.session import fresh_work_dir
 
 # Chains are replaced as long as this share of pages goes.
@@ -143,6 +148,50 @@ def _solve(edges: DataFrame, save: Steps) -> DataFrame:
     return save(found.union(_solve(rest, save)))
 
 
+def gather_core(edges: DataFrame, save: Steps) -> tuple[int | None, DataFrame, DataFrame]:
+    """A well linked page, pages of its component (page), and the distinct links with these pages as that one.
+
+    The search follows links from the page and then, among what it reached, back to it. It ends
+    when a turn adds less than a tenth to the pages found, so long paths do not draw it out: pages
+    beyond are left in the graph. Links are dealt out once by each end and stay there; only pages move.
+    """
+    parts = 1 + edges.count() // LINKS_PER_PART
+    # The larger the graph, the smaller the share of pages that the best linked one is chosen from.
+    ends = edges.select(F.col("src").alias("page"), F.lit(1).alias("out")).union(edges.select("dst", F.lit(0)))
+    weight = F.least(F.sum("out"), F.sum(1 - F.col("out")))
+    best = (ends.where(F.pmod(F.xxhash64("page"), F.lit(parts)) == 0).groupBy("page").agg(weight.alias("weight"))
+            .orderBy(F.desc("weight"), "page").first())
+    if not best or not best["weight"]:
+        return None, edges.select(F.col("src").alias("page")).limit(0), edges
+    hub = best["page"]
+    placed = {end: edges.repartition(parts, end).persist() for end in ("src", "dst")}
+
+    def search(near: str, far: str, within: DataFrame | None = None) -> DataFrame:
+        reached = newest = save(edges.sparkSession.range(1).select(F.lit(hub).cast("long").alias("page")))
+        total = added = 1
+        while 10 * added >= total:
+            found = (placed[near].join(newest.select(F.col("page").alias(near)).repartition(parts, near), near, "left_semi")
+                     .select(F.col(far).alias("page")).distinct().join(reached, "page", "left_anti"))
+            newest = save(found if within is None else found.join(within, "page", "left_semi"))
+            added = newest.count()
+            total += added
+            reached = reached.union(newest)
+        return save(reached)
+
+    try:
+        core = search("dst", "src", within=search("src", "dst"))
+        outside = [placed[end].join(core.select(F.col("page").alias(end)).repartition(parts, end), end, "left_anti").select("src", "dst")
+                   for end in placed]
+        rest = save(outside[0].union(outside[1]).distinct())
+    finally:
+        for links in placed.values():
+            links.unpersist()
+    for end in placed:
+        inside = core.select(F.col("page").alias(end), F.lit(hub).cast("long").alias("hub"))
+        rest = rest.join(inside, end, "left").withColumn(end, F.coalesce("hub", end)).select("src", "dst")
+    return hub, core, save(rest.distinct())
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every page with the smallest page of its strongly connected component: page, component.
 
@@ -151,7 +200,12 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     save = Steps(edges.sparkSession, "strong-components")
     edges = save(edges.distinct())
-    solved = _solve(save(edges.where("src <> dst")), save)
+    hub, core, rest = gather_core(edges.where("src <> dst"), save)
+    solved = _solve(rest, save)
+    if hub is not None:
+        own = solved.where(F.col("page") == hub).first()
+        component = F.lit(own["component"] if own else hub).cast("long")
+        solved = solved.where(F.col("page") != hub).union(core.select("page", component.alias("component")))
     least = solved.groupBy("component").agg(F.min("page").alias("least"))
     named = solved.join(least, "component").select("page", "least")
     pages = edges.select(F.col("src").alias("page")).union(edges.select("dst")).distinct()

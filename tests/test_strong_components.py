@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tessera.operators.strong_components import strong_components
+from tessera.operators.strong_components import Steps, gather_core, strong_components
 from tessera.plans import graph as plans
 from tessera.sources.tables import read_table
 from tessera.operators.graph import links
@@ -62,6 +62,16 @@ def test_random_graphs(spark, seed):
     assert found(spark, edges) == plain(edges)
 
 
+def test_links_within_the_core_are_moved_no_further(spark):
+    draw = random.Random(4)
+    core = {(a, b) for a in range(60) for b in draw.sample(range(60), 20) if a != b}
+    others = {(100, 3), (101, 100), (5, 200), (200, 201)}
+    edges = spark.createDataFrame(sorted(core | others), "src long, dst long")
+    hub, pages, rest = gather_core(edges, Steps(spark, "test-core"))
+    assert sorted(r.page for r in pages.collect()) == list(range(60))
+    assert sorted(map(tuple, rest.collect())) == sorted([(100, hub), (101, 100), (hub, 200), (200, 201)])
+
+
 def test_no_links(spark):
     assert found(spark, []) == {}
 
