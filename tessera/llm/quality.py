@@ -223,12 +223,19 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
                     (~failed & (F.col("score") < forest.threshold)).alias("kept"), "score"))
 
 
+def labelled_statistics(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rule_statistics`` of the documents that have a label.
+
+    Texts are measured where they are; only their statistics are moved to meet the labels.
+    """
+    return rule_statistics(documents).join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+
+
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
     spark = documents.sparkSession
     folder = fresh_work_dir(spark, "quality")
-    known = labels.select("doc_id").distinct()
-    rule_statistics(documents.select("doc_id", "text").join(known, "doc_id", "left_semi")).write.parquet(folder)
+    labelled_statistics(documents, labels).write.parquet(folder)
     forest = fit_quality_forest(spark.read.parquet(folder), labels)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

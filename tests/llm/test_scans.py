@@ -63,6 +63,15 @@ def test_forest_isolates_unusual_rows():
     assert forest.score(np.full((1, 4), 2.5))[0] > forest.score(rows[400:]).max()
 
 
+def test_texts_are_measured_before_they_meet_labels(spark):
+    documents = spark.createDataFrame([(1, "one two"), (2, "three"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (3, 1)], "doc_id long, quality int")
+    measured = quality.labelled_statistics(documents, labels)
+    assert sorted((r.doc_id, r.n_words) for r in measured.collect()) == [(1, 2), (3, 0)]
+    plan = measured._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow")
+
+
 def test_any_token_without_decoding():
     ids = np.random.default_rng(1).choice([0, 3, 255, 256, 50_000, 2**31], 3000)
     levels = tokens.pack(ids)
