@@ -21,7 +21,7 @@ from tessera.session import fresh_work_dir
 
 LINE_KEYS = ["crawl_file", "line_no"]
 
-# Links that one task passes ranks along.
+# Links that one task counts or passes ranks along.
 LINKS_PER_PART = 500_000
 
 
@@ -80,9 +80,22 @@ def links(lines: DataFrame) -> DataFrame:
     return parse_link_lines(lines).select("src", "dst")
 
 
+def deal_links(edges: DataFrame) -> DataFrame:
+    """The same links, equal ones together, in parts of about ``LINKS_PER_PART``: src, dst.
+
+    Most links occur once, so a task that counts them keeps nearly all of its links in memory.
+    Parts of a fixed size bound that, however many links there are. The parsed links are written
+    to the shared checkpoint folder first, as their number decides that of the parts.
+    """
+    spark, folder = edges.sparkSession, fresh_work_dir(edges.sparkSession, "links")
+    edges.select("src", "dst").write.parquet(folder)
+    stored = spark.read.schema("src long, dst long").parquet(folder)
+    return stored.repartition(1 + stored.count() // LINKS_PER_PART, "src", "dst")
+
+
 def link_counts(edges: DataFrame) -> DataFrame:
     """How often each page links to each other page: src, dst, n."""
-    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    return deal_links(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
@@ -208,9 +221,8 @@ def in_degree(edges: DataFrame) -> DataFrame:
     spreads a hub's links over all tasks; the second stage then sums per page
     after a partial aggregate.
     """
-    pairs = edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("links"))
-    return pairs.groupBy(F.col("dst").alias("page")).agg(
-        F.sum("links").alias("in_links"), F.count(F.lit(1)).alias("distinct_sources"))
+    return link_counts(edges).groupBy(F.col("dst").alias("page")).agg(
+        F.sum("n").alias("in_links"), F.count(F.lit(1)).alias("distinct_sources"))
 
 
 def out_degree(edges: DataFrame) -> DataFrame:

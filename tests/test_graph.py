@@ -174,3 +174,18 @@ def test_similar_hubs_and_repeated_links(spark):
     rows = [(s, d) for s in range(3000) for d in (1, 2) if (s, d) != (5, 1)] * 2 + [(7, 3), (8, 3), (7, 4), (9, 5), (9, 6)]
     found = gr_similar.similar_pages(spark.createDataFrame(rows, "src long, dst long")).collect()
     assert [tuple(r) for r in found] == [(1, 2, 2999, 2999 / 3000)]
+
+
+@pytest.mark.parametrize("degree", [gr.in_degree])
+def test_links_are_counted_in_small_parts(spark, monkeypatch, degree):
+    monkeypatch.setattr(gr, "LINKS_PER_PART", 100)
+    taken = []
+    deal = gr.deal_links
+    monkeypatch.setattr(gr, "deal_links", lambda edges: taken.append(deal(edges)) or taken[-1])
+    edges = spark.createDataFrame([(i % 7, i % 300) for i in range(3000)], "src long, dst long")
+    counts = {r[0]: (r[1], r[2]) for r in degree(edges).collect()}
+    if degree is gr.in_degree:
+        assert counts == {page: (10, len({i % 7 for i in range(page, 3000, 300)})) for page in range(300)}
+    else:
+        assert counts == {page: (len(range(page, 3000, 7)), len({i % 300 for i in range(page, 3000, 7)})) for page in range(7)}
+    assert taken[0].rdd.getNumPartitions() == 31
