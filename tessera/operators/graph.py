@@ -230,9 +230,8 @@ def out_degree(edges: DataFrame) -> DataFrame:
 
     Counted per (page, target) first, then summed per page, as in ``in_degree``.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
-    return pairs.groupBy(F.col("src").alias("page")).agg(
-        F.sum("links").alias("out_links"), F.count(F.lit(1)).alias("distinct_targets"))
+    return link_counts(edges).groupBy(F.col("src").alias("page")).agg(
+        F.sum("n").alias("out_links"), F.count(F.lit(1)).alias("distinct_targets"))
 
 
 def in_link_counts(edges: DataFrame) -> DataFrame:

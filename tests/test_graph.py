@@ -176,7 +176,7 @@ def test_similar_hubs_and_repeated_links(spark):
     assert [tuple(r) for r in found] == [(1, 2, 2999, 2999 / 3000)]
 
 
-@pytest.mark.parametrize("degree", [gr.in_degree])
+@pytest.mark.parametrize("degree", [gr.in_degree, gr.out_degree])
 def test_links_are_counted_in_small_parts(spark, monkeypatch, degree):
     monkeypatch.setattr(gr, "LINKS_PER_PART", 100)
     taken = []
