@@ -81,7 +81,7 @@ def links(lines: DataFrame) -> DataFrame:
 
 
 def deal_links(edges: DataFrame) -> DataFrame:
-    """The same links, equal ones together, in parts of about ``LINKS_PER_PART``: src, dst.
+    """The same links, equal ones together, in parts of at most about ``LINKS_PER_PART``: src, dst.
 
     Most links occur once, so a task that counts them keeps nearly all of its links in memory.
     Parts of a fixed size bound that, however many links there are. The parsed links are written
@@ -90,7 +90,8 @@ def deal_links(edges: DataFrame) -> DataFrame:
     spark, folder = edges.sparkSession, fresh_work_dir(edges.sparkSession, "links")
     edges.select("src", "dst").write.parquet(folder)
     stored = spark.read.schema("src long, dst long").parquet(folder)
-    return stored.repartition(1 + stored.count() // LINKS_PER_PART, "src", "dst")
+    parts = max(spark.sparkContext.defaultParallelism, 1 + stored.count() // LINKS_PER_PART)
+    return stored.repartition(parts, "dst", "src")
 
 
 def link_counts(edges: DataFrame) -> DataFrame:
