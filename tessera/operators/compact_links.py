@@ -10,7 +10,7 @@ every block can be read on its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,67 +40,119 @@ def unpack(data: bytes) -> np.ndarray:
     return np.add.reduceat((parts & 127).astype(np.uint64) << SEVENS[place], first)
 
 
-def _gaps(ascending: np.ndarray) -> np.ndarray:
-    return np.diff(ascending.view(np.uint64), prepend=np.uint64(0))
+def _lengths(numbers: np.ndarray) -> np.ndarray:
+    """How many bytes ``pack`` needs for each number."""
+    return 1 + np.sum(numbers[:, None] >> SEVENS[1:] > 0, axis=1)
 
 
-def encode(sources: np.ndarray, before: np.ndarray | None = None) -> bytes:
-    """An ascending list of sources, repeats kept, by itself or from the list ``before``, whichever is shorter.
+def _merged(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The lists and numbers of all parts, ordered by list; within a list as the parts are given."""
+    lists, numbers = (np.concatenate(arrays) for arrays in zip(*parts))
+    order = np.argsort(lists, kind="stable")
+    return lists[order], numbers[order]
+
+
+def _list_gaps(lists: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """The gaps between the sources of each list, which start from 0."""
+    sources = ascending.view(np.uint64)
+    gaps = sources.copy()
+    gaps[1:] -= np.where(lists[1:] == lists[:-1], sources[:-1], np.uint64(0))
+    return gaps
+
 
-    The code starts with the number of runs taken from the other list, 0 for none.
+def encode_lists(sources: np.ndarray, ends: np.ndarray, refers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of many ascending lists of sources, repeats kept, one after another, and where each ends.
+
+    List i holds the sources up to ``ends[i]``. It is stored by itself or, if ``refers[i]``, from the list
+    before it, whichever is shorter. A code starts with the number of runs taken from the other list, 0 for none.
     """
-    plain = pack(np.concatenate([np.zeros(1, np.uint64), _gaps(sources)]))
-    if before is None:
-        return plain
+    n, sizes = len(ends), np.diff(ends, prepend=0)
+    starts, lists = ends - sizes, np.repeat(np.arange(n), sizes)
+    every, zeros = np.arange(n), np.zeros(n, np.uint64)
+    plain = _merged((every, zeros), (lists, _list_gaps(lists, sources)))
+    # Lists and sources as one ascending key, to look up every source in the list before its own.
+    distinct, place = np.unique(sources, return_inverse=True)
+    key = lists * len(distinct) + place
     # The second copy of a source is the second copy in the other list, if that has two.
-    place = np.searchsorted(before, sources) + np.arange(len(sources)) - np.searchsorted(sources, sources)
-    shared = place < len(before)
-    shared[shared] = before[place[shared]] == sources[shared]
-    taken = np.zeros(len(before), bool)
-    taken[place[shared]] = True
-    # Runs are taken and left in turn, beginning with one that is taken and may be empty.
-    turns = np.flatnonzero(np.diff(taken, prepend=True))
-    runs = np.diff(turns, prepend=0, append=len(before)).astype(np.uint64)
-    referring = pack(np.concatenate([np.array([len(runs)], np.uint64), runs, _gaps(sources[~shared])]))
-    return min(plain, referring, key=len)
+    copy = np.arange(len(key)) - np.searchsorted(key, key)
+    wanted = key - len(distinct)
+    at = np.searchsorted(key, wanted) + copy
+    shared = refers[lists] & (key[np.minimum(at, len(key) - 1)] == wanted)
+    taken = np.zeros(len(key), bool)
+    taken[at[shared]] = True
+    # Runs of the list before are taken and left in turn, beginning with one that is taken and may be empty.
+    turned = taken != np.concatenate([[True], taken[:-1]])
+    turned[starts] = ~taken[starts]
+    used = np.append(refers[1:], False)
+    turns = np.flatnonzero(turned & used[lists])
+    naming = np.flatnonzero(refers)
+    of, stops = _merged((lists[turns] + 1, turns), (naming, ends[naming - 1]))
+    first = np.diff(of, prepend=-1) > 0
+    runs = stops - np.where(first, starts[of - 1], np.concatenate([[0], stops[:-1]]))
+    own = ~shared & refers[lists]
+    referring = _merged((naming, np.bincount(of, minlength=n)[naming].astype(np.uint64)), (of, runs.astype(np.uint64)),
+                        (lists[own], _list_gaps(lists[own], sources[own])))
+    size = lambda code: np.bincount(code[0], _lengths(code[1]), n).astype(np.int64)
+    shorter = refers & (size(referring) < size(plain))
+    chosen = _merged(*[(code[0][keep], code[1][keep]) for code, keep in
+                       ((plain, ~shorter[plain[0]]), (referring, shorter[referring[0]]))])
+    return np.frombuffer(pack(chosen[1]), np.uint8), np.cumsum(size(chosen))
 
 
-def decode(code: bytes, before: np.ndarray | None = None) -> np.ndarray:
-    """The list that ``encode`` was given, with the same list before it."""
+def encode(sources: np.ndarray, before: np.ndarray | None = None) -> bytes:
+    """The code of one list, which may refer to the list ``before``."""
+    lists = [sources] if before is None else [before, sources]
+    code, ends = encode_lists(np.concatenate(lists), np.cumsum(list(map(len, lists))), np.arange(len(lists)) > 0)
+    return code[0 if before is None else ends[0]:].tobytes()
+
+
+def decode_lists(codes: Sequence[bytes], before: np.ndarray | None = None) -> list[np.ndarray]:
+    """The lists that ``encode_lists`` was given; the first may refer to the list ``before``."""
+    code = np.frombuffer(b"".join(codes), np.uint8)
     numbers = unpack(code)
-    runs, gaps = np.split(numbers[1:], [int(numbers[0])])
-    own = np.cumsum(gaps, dtype=np.uint64).view(np.int64)
-    if not len(runs):
-        return own
-    taken = np.repeat(np.arange(len(runs)) % 2 == 0, runs.astype(np.int64))
-    return np.sort(np.concatenate([before[taken], own]))
+    ends = np.cumsum(code < 128)[np.cumsum(list(map(len, codes))) - 1]
+    starts = np.concatenate([[0], ends[:-1]])
+    runs = numbers[starts].astype(np.int64)
+    gaps = starts + 1 + runs
+    # Sums over all lists wrap around, and so does taking away what came before a list's gaps.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers, dtype=np.uint64)])
+    own = (sums[1:] - np.repeat(sums[gaps], ends - starts)).view(np.int64)
+    lists = []
+    for start, gap, end, n in zip(starts.tolist(), gaps.tolist(), ends.tolist(), runs.tolist()):
+        found = own[gap:end]
+        if n > 1:
+            before = before[np.repeat(np.arange(n) % 2 == 0, numbers[start + 1:gap].astype(np.int64))]
+        if n:
+            found = np.sort(np.concatenate([before, found])) if len(found) else before
+        lists.append(found)
+        before = found
+    return lists
 
 
-def _lists(column: pa.ListArray) -> list[np.ndarray]:
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    return np.split(values, np.cumsum(pa.compute.list_value_length(column).to_numpy(zero_copy_only=False))[:-1])
+def decode(code: bytes, before: np.ndarray | None = None) -> np.ndarray:
+    """The list that ``encode`` was given, with the same list before it."""
+    return decode_lists([code], before)[0]
 
 
 def _encode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK_LISTS):
-            part = batch.slice(start, BLOCK_LISTS)
-            codes, before, last = [], None, None
-            for sources, mark in zip(_lists(part["srcs"]), part["mark"].to_pylist()):
-                codes.append(encode(sources, before if mark == last else None))
-                before, last = sources, mark
-            yield pa.RecordBatch.from_pydict({
-                "page": pa.array([part["page"].to_pylist()], pa.list_(pa.int64())),
-                "chunk": pa.array([part["chunk"].to_pylist()], pa.list_(pa.int64())),
-                "code": pa.array([codes], pa.list_(pa.binary()))})
+        n, column, mark = batch.num_rows, batch["srcs"], batch["mark"].to_numpy()
+        if not n:
+            continue
+        refers = np.concatenate([[False], mark[1:] == mark[:-1]]) & (np.arange(n) % BLOCK_LISTS > 0)
+        code, ends = encode_lists(column.flatten().to_numpy(),
+                                  np.cumsum(pa.compute.list_value_length(column).to_numpy()).astype(np.int64), refers)
+        codes = pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(code)])
+        blocks = pa.array(np.append(np.arange(0, n, BLOCK_LISTS), n).astype(np.int32))
+        yield pa.RecordBatch.from_pydict({name: pa.ListArray.from_arrays(blocks, values) for name, values in (
+            ("page", batch["page"]), ("chunk", batch["chunk"]), ("code", codes.cast(pa.binary())))})
 
 
 def _decode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            codes, lists = batch["code"][row].as_py(), []
-            for code in codes:
-                lists.append(decode(code, lists[-1] if lists else None))
+            codes = batch["code"][row].as_py()
+            lists = decode_lists(codes)
             ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
                 "page": batch["page"][row].values, "chunk": batch["chunk"][row].values,

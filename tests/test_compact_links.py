@@ -31,6 +31,17 @@ def test_lists_come_back(sources, before):
         assert len(code) <= limit(sources)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(SOURCES, st.booleans()), min_size=1, max_size=8))
+def test_many_lists_are_coded_as_one_by_one(marked):
+    lists, refers = [sources for sources, _ in marked], np.array([False, *[refers for _, refers in marked[1:]]])
+    code, ends = cl.encode_lists(np.concatenate(lists), np.cumsum(list(map(len, lists))), refers)
+    codes = [part.tobytes() for part in np.split(code, ends[:-1])]
+    assert codes == [cl.encode(sources, before if refer else None)
+                     for sources, before, refer in zip(lists, [None, *lists], refers)]
+    assert [found.tolist() for found in cl.decode_lists(codes)] == [sources.tolist() for sources in lists]
+
+
 def test_similar_lists_are_stored_as_references(spark, scratch):
     shared = [i * i * 1_000_003 for i in range(1, 300)]
     chunks = spark.createDataFrame([(page, 0, sorted([*shared, page])) for page in range(1000, 1100)],
