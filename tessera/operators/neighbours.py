@@ -393,18 +393,19 @@ class NeighbourIndex:
         # The tighter of the own-leaf bound and the path bound; rows tied with
         # it must be found too, and the margin covers rounding.
         tightest = F.least(F.col("_u"), F.col("_ub"))
-        frontier = located.join(bound, qkey, "left").select(
-            *qkey, *q, margin(tightest).alias("_limit"), F.lit(1).cast("long").alias("_node")).checkpoint()
+        # All nodes descend a level at once, so the pairs of one level only are ever written.
+        nodes = self._nodes()
         box = [F.col(f"_lo{i}") for i in range(nf)], [F.col(f"_hi{i}") for i in range(nf)]
+        columns = [*qkey, *q, "_limit"]
+        frontier = (located.join(bound, qkey, "left").select(*qkey, *q, margin(tightest).alias("_limit"), F.lit(1).cast("long").alias("_node"))
+                    .join(nodes, [*scope, "_node"]).select(*columns, "_node", "_split"))
         for _ in range(self.depth):
-            known = frontier.join(self._nodes(), [*scope, "_node"])
-            stay = known.where(~F.col("_split")).select(*frontier.columns)
-            children = known.where("_split").select(
-                *qkey, *q, "_limit", F.explode(F.array(F.col("_node") * 2, F.col("_node") * 2 + 1))
-                .alias("_node"))
-            kept = (children.join(self._nodes(), [*scope, "_node"])
-                    .where(_box_distance(q, *box) <= F.col("_limit")).select(*frontier.columns))
-            frontier = stay.unionByName(kept).checkpoint()
+            below = F.when(F.col("_split"), F.array(F.col("_node") * 2, F.col("_node") * 2 + 1)).otherwise(F.array("_node"))
+            frontier = (frontier.select(*columns, F.explode(below).alias("_node")).join(nodes, [*scope, "_node"])
+                        .where(_box_distance(q, *box) <= F.col("_limit")).select(*columns, "_node", "_split"))
+            if self.n_nodes > self.BROADCAST_NODES:
+                frontier = frontier.checkpoint()
+        frontier = frontier.drop("_split").checkpoint()
         if record_levels:
             self.searched_leaves = frontier.count()
             self.n_queries = points.count()

@@ -214,3 +214,12 @@ def test_bad_measurement_in_a_file_of_unlabelled_rows_fails(spark, sf001, scratc
         nb.classify_outliers(specimens, field)
     with pytest.raises(ValueError, match="specimen -1"):
         MergedRanking(field, f"{scratch}/m").add("X", specimens.where("lot = 'X'"))
+
+
+def test_searching_a_deep_tree_does_not_multiply_partitions(spark, sf001, monkeypatch):
+    searched, rank = [], nb.NeighbourIndex._rank_leaves
+    monkeypatch.setattr(nb.NeighbourIndex, "_rank_leaves", lambda index, probes: searched.append((index, probes)) or rank(index, probes))
+    nb.k_nearest(read_table(spark, sf001, "specimens"), 1, points_per_cell=4)
+    (index, first), (_, last) = searched
+    assert index.depth > 3
+    assert last.rdd.getNumPartitions() <= max(8, first.rdd.getNumPartitions())
